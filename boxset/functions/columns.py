@@ -6,8 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any Unicode white space at either end of a string (trim() keeps tabs and CR).
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# Characters that count as white space (Python's str.isspace set), written so
+# that both Java and RE2 regular expressions accept the class.
+WHITE_SPACE = (r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+EDGE_SPACE = f"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 
 def col(c) -> Column:
@@ -16,7 +19,7 @@ def col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col(c), r"(?U)" + _EDGE_SPACE, "")
+    return F.regexp_replace(col(c), EDGE_SPACE, "")
 
 
 def seeded_hash(seed, *cols) -> Column:

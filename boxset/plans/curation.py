@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.functions.columns import WHITE_SPACE
 from boxset.functions.vocab import TARGETS
 from boxset.operators import labels as L
 from boxset.operators import sampling, stats
 from boxset.operators.ranking import bounded_broadcast
 from boxset.session import new_output_dir, read_table
 from boxset.sinks import files
+from boxset.sources import manifest
+from boxset.sources.manifest import MANIFEST_PATTERN
 
 TARGET_CLASSES_SQL = """
 SELECT label_id, label_text, lower(label_text) AS target
@@ -302,3 +305,140 @@ def annotation_quality_gate_job(spark: SparkSession, tables_dir: str,
     gated.write.partitionBy("status").parquet(f"{out_dir}/boxes")
     return spark.read.parquet(f"{out_dir}/boxes").select(
         "image_id", "label_id", *L.CORNERS, "status", "reason")
+
+
+# --- image lists -----------------------------------------------------------
+
+_WS = WHITE_SPACE
+_CLEAN_LINE = f"regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g')"
+
+MANIFEST_PARSE_SQL = f"""
+WITH p AS (SELECT list_name, line_no, replace({_CLEAN_LINE}, '.jpg', '') AS clean FROM image_manifest)
+SELECT list_name, line_no, regexp_matches(clean, '{MANIFEST_PATTERN}') AS valid,
+  CASE WHEN regexp_matches(clean, '{MANIFEST_PATTERN}') THEN regexp_extract(clean, '{MANIFEST_PATTERN}', 1) END AS split,
+  CASE WHEN regexp_matches(clean, '{MANIFEST_PATTERN}') THEN regexp_extract(clean, '{MANIFEST_PATTERN}', 2) END AS image_id
+FROM p
+"""
+
+MANIFEST_IDS_LENIENT_SQL = f"""
+SELECT DISTINCT string_split(s, '/')[2] AS image_id
+FROM (SELECT {_CLEAN_LINE} AS s FROM image_manifest) WHERE len(string_split(s, '/')) = 2
+"""
+
+MANIFEST_WRITE_SQL = f"""
+SELECT DISTINCT list_name, split || '/' || image_id AS line
+FROM ({MANIFEST_PARSE_SQL}) WHERE valid AND image_id <> ''
+"""
+
+LABELS_FOR_SELECTION_SQL = f"""
+WITH ids AS (
+  SELECT DISTINCT string_split(s, '/')[2] AS image_id
+  FROM (SELECT {_CLEAN_LINE} AS s FROM image_manifest WHERE list_name = 'picked_images_fetched.txt')
+  WHERE len(string_split(s, '/')) = 2)
+SELECT b.image_id, b.label_id, b.x_min, b.x_max, b.y_min, b.y_max, b.label_text
+FROM ({TARGET_BOXES_SQL}) b WHERE b.image_id IN (SELECT image_id FROM ids)
+"""
+
+BALANCED_SAMPLE_SQL = f"""
+WITH s AS ({IMAGE_CLASS_SETS_SQL}),
+e AS (SELECT image_id, exclusive, unnest(classes) AS target FROM s),
+r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY exclusive DESC,
+        md5(concat_ws(':', '1610', target, image_id)), image_id) AS rn FROM e)
+SELECT target, image_id, exclusive FROM r WHERE rn <= 1000
+"""
+
+CURATE_BALANCED_SAMPLE_SQL = f"""
+WITH picked AS (SELECT DISTINCT image_id FROM ({BALANCED_SAMPLE_SQL}))
+SELECT image_id, x_min, x_max, y_min, y_max, label_text
+FROM ({TARGET_BOXES_SQL}) WHERE image_id IN (SELECT image_id FROM picked)
+"""
+
+IMAGE_SUBSET_SQL = f"""
+SELECT image_id FROM (SELECT DISTINCT image_id FROM ({TARGET_BOXES_SQL}))
+ORDER BY md5(concat_ws(':', '42', image_id)), image_id LIMIT 50
+"""
+
+TRAIN_VAL_SPLIT_SQL = """
+WITH i AS (SELECT DISTINCT image_id FROM box_annotations),
+r AS (SELECT image_id, row_number() OVER (ORDER BY md5(concat_ws(':', '42', image_id)), image_id) AS rn,
+             count(*) OVER () AS n FROM i)
+SELECT image_id, CASE WHEN rn <= floor(0.9 * n) THEN 'train' ELSE 'val' END AS split FROM r
+"""
+
+
+def _manifest(spark, tables_dir):
+    return read_table(spark, tables_dir, "image_manifest")
+
+
+def manifest_parse_job(spark: SparkSession, tables_dir: str, on_error: str = "flag"
+                       ) -> DataFrame:
+    """Split and image id of every image-list line, with a validity flag;
+    with on_error='fail' the run stops at the first invalid line."""
+    parsed = manifest.parse_manifest(_manifest(spark, tables_dir))
+    if on_error == "fail":
+        manifest.require_valid(parsed)
+    return parsed.select("list_name", "line_no", "valid", "split", "image_id")
+
+
+def manifest_ids_lenient_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ids of image-list lines read the lenient way."""
+    return manifest.manifest_ids(_manifest(spark, tables_dir))
+
+
+def manifest_write_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Clean 'split/id' lines per list, written as one text file per list."""
+    out_dir = out_dir or new_output_dir(spark, "manifest_write")
+    entries = manifest.manifest_entries(manifest.parse_manifest(_manifest(spark, tables_dir)))
+    path = files.write_parquet(entries, f"{out_dir}/entries.parquet")
+    result = spark.read.parquet(path)
+    (result.repartition("list_name").write.partitionBy("list_name")
+     .text(f"{out_dir}/lists"))
+    return result
+
+
+def labels_for_selection(boxes: DataFrame, classes: DataFrame, lines: DataFrame,
+                         list_name: str = "picked_images_fetched.txt") -> DataFrame:
+    """Target boxes of the images named in one image list (lenient ids)."""
+    ids = manifest.manifest_ids(lines.filter(F.col("list_name") == list_name))
+    return (L.target_boxes(boxes, classes).join(ids, "image_id", "left_semi")
+            .select("image_id", "label_id", *L.CORNERS, "label_text"))
+
+
+def labels_for_selection_job(spark: SparkSession, tables_dir: str,
+                             list_name: str = "picked_images_fetched.txt") -> DataFrame:
+    """Target boxes of the images in the downloaded-images list."""
+    return labels_for_selection(_boxes(spark, tables_dir), _classes(spark, tables_dir),
+                                _manifest(spark, tables_dir), list_name)
+
+
+def curate(boxes: DataFrame, classes: DataFrame, per_class: int = 1000, seed: int = 1610,
+           targets=TARGETS) -> tuple[DataFrame, DataFrame]:
+    """Class-balanced curation: returns (picks, labels).
+
+    picks has one row per (target, image) pick; labels has every target box
+    of a picked image (image_id, corners, label_text), repeats kept.
+    """
+    L.resolve_classes(classes, targets, require_match=True)
+    tb = L.target_boxes(boxes, classes, targets)
+    picks = sampling.balanced_sample(stats.image_class_sets(tb), per_class, seed)
+    picked_ids = picks.select("image_id").distinct()
+    labels = (L.target_boxes(boxes, classes, targets).join(picked_ids, "image_id", "left_semi")
+              .select("image_id", *L.CORNERS, "label_text"))
+    return picks, labels
+
+
+def curate_balanced_sample_job(spark: SparkSession, tables_dir: str, per_class: int = 1000,
+                               seed: int = 1610, out_dir: str | None = None) -> DataFrame:
+    """Balanced curation delivering labels, manifest, class counts and
+    weights, and statistics. The labels are written once to Parquet and all
+    other outputs are derived from that copy."""
+    out_dir = out_dir or new_output_dir(spark, "curate_balanced_sample")
+    _, labels = curate(_boxes(spark, tables_dir), _classes(spark, tables_dir), per_class, seed)
+    labels = spark.read.parquet(files.write_parquet(labels, f"{out_dir}/labels.parquet"))
+    files.write_manifest(labels, f"{out_dir}/manifest", split="train")
+    files.write_labels_csv(labels, f"{out_dir}/labels_csv")
+    weights = stats.class_weights(labels)
+    files.write_parquet(weights, f"{out_dir}/class_weights.parquet")
+    files.write_json_array(stats.dataset_stats(labels), f"{out_dir}/stats_json")
+    return labels

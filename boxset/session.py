@@ -2,8 +2,9 @@
 
 Jobs that write side outputs (manifests, CSVs, exported datasets, streaming
 checkpoints) put them under the folder the cluster names in
-``spark.checkpoint.dir``. The library never invents a machine-local folder:
-if the setting is missing, the caller (a test or a launcher) must set it.
+``spark.checkpoint.dir``. When that is unset they use the session's
+configured warehouse folder (``spark.sql.warehouse.dir``), the other shared
+location a cluster names. The library never invents a temporary folder.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set: set it to a folder on shared storage "

@@ -55,3 +55,33 @@ def duck(sf_dir):
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_views(odd_dir)
+
+
+def register_picture_functions(con):
+    """Expose the picture check to DuckDB so that tests can state the
+    relational part of ingest jobs in SQL."""
+    from duckdb.sqltypes import BLOB, BOOLEAN, INTEGER, VARCHAR
+
+    from boxset.functions import imaging
+
+    con.create_function("picture_ok", lambda b: imaging.inspect(b)[0], [BLOB], BOOLEAN,
+                        null_handling="special")
+    con.create_function("picture_width", lambda b: imaging.inspect(b)[1], [BLOB], INTEGER,
+                        null_handling="special")
+    con.create_function("picture_height", lambda b: imaging.inspect(b)[2], [BLOB], INTEGER,
+                        null_handling="special")
+    con.create_function("picture_channels", lambda b: imaging.inspect(b)[3], [BLOB], INTEGER,
+                        null_handling="special")
+    con.create_function("picture_reason", lambda b: imaging.inspect(b)[4], [BLOB], VARCHAR,
+                        null_handling="special")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_pics(sf_dir):
+    return register_picture_functions(duck_views(sf_dir))
+
+
+@pytest.fixture(scope="session")
+def duck_pics_odd(odd_dir):
+    return register_picture_functions(duck_views(odd_dir))

@@ -35,3 +35,25 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+MORE = [
+    (C.manifest_parse_job, C.MANIFEST_PARSE_SQL),
+    (C.manifest_ids_lenient_job, C.MANIFEST_IDS_LENIENT_SQL),
+    (C.manifest_write_job, C.MANIFEST_WRITE_SQL),
+    (C.labels_for_selection_job, C.LABELS_FOR_SELECTION_SQL),
+    (C.balanced_sample_job, C.BALANCED_SAMPLE_SQL),
+    (C.curate_balanced_sample_job, C.CURATE_BALANCED_SAMPLE_SQL),
+    (C.image_subset_job, C.IMAGE_SUBSET_SQL),
+    (C.train_val_split_job, C.TRAIN_VAL_SPLIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_lists_and_samples_match_sql(spark, sf_dir, duck, job, sql):
+    assert_same(job(spark, sf_dir), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_lists_and_samples_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
+    assert_same(job(spark, odd_dir), duck_odd, sql)
