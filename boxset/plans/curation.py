@@ -110,7 +110,7 @@ m AS (
   SELECT 'width', x_max - x_min FROM d UNION ALL
   SELECT 'height', y_max - y_min FROM d),
 c AS (SELECT measure, CAST(least(9, greatest(0, floor(v * 10))) AS INT) AS bin, count(*) AS n
-      FROM m WHERE v IS NOT NULL AND NOT isnan(v) GROUP BY 1, 2),
+      FROM m WHERE v IS NOT NULL AND lower(CAST(v AS VARCHAR)) <> 'nan' GROUP BY 1, 2),
 g AS (SELECT measure, CAST(bin AS INT) AS bin FROM
       (VALUES ('x_center'), ('y_center'), ('width'), ('height')) ms(measure), range(10) r(bin))
 SELECT g.measure, g.bin, CAST(coalesce(c.n, 0) AS BIGINT) AS boxes
@@ -133,9 +133,9 @@ WITH r AS (
   SELECT b.image_id, b.label_id, b.x_min, b.x_max, b.y_min, b.y_max,
     CASE WHEN b.x_min IS NULL OR b.x_max IS NULL OR b.y_min IS NULL OR b.y_max IS NULL THEN 'null_corner'
          WHEN c.label_id IS NULL THEN 'unknown_label'
-         WHEN (NOT isnan(b.x_min) AND NOT isnan(b.x_max) AND b.x_min > b.x_max)
-           OR (NOT isnan(b.y_min) AND NOT isnan(b.y_max) AND b.y_min > b.y_max) THEN 'inverted'
-         WHEN isnan(b.x_min) OR isnan(b.x_max) OR isnan(b.y_min) OR isnan(b.y_max)
+         WHEN (NOT lower(CAST(b.x_min AS VARCHAR)) = 'nan' AND NOT lower(CAST(b.x_max AS VARCHAR)) = 'nan' AND b.x_min > b.x_max)
+           OR (NOT lower(CAST(b.y_min AS VARCHAR)) = 'nan' AND NOT lower(CAST(b.y_max AS VARCHAR)) = 'nan' AND b.y_min > b.y_max) THEN 'inverted'
+         WHEN lower(CAST(b.x_min AS VARCHAR)) = 'nan' OR lower(CAST(b.x_max AS VARCHAR)) = 'nan' OR lower(CAST(b.y_min AS VARCHAR)) = 'nan' OR lower(CAST(b.y_max AS VARCHAR)) = 'nan'
            OR least(b.x_min, b.x_max, b.y_min, b.y_max) < 0
            OR greatest(b.x_min, b.x_max, b.y_min, b.y_max) > 1 THEN 'out_of_range'
          WHEN b.x_min = b.x_max OR b.y_min = b.y_max THEN 'empty' END AS reason
