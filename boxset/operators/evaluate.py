@@ -22,14 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxset.functions.columns import iou
 from boxset.functions.vocab import CLASS_NAMES
+from boxset.operators.grouping import scan_groups
 from boxset.operators.labels import CORNERS, canonical_class, target_boxes
+from boxset.session import stage
 
 DET_KEY = ("run_id", "image_id", "label", "confidence", *CORNERS)
 TRUTH_BOX = ("t_x_min", "t_x_max", "t_y_min", "t_y_max")
@@ -125,9 +126,9 @@ def voc_matches(dets: DataFrame, truth: DataFrame, thresholds: Sequence[float] =
     pairs = overlap_pairs(dets, _truth_prefixed(truth), ["image_id", "class"], grid)
     best = F.min(F.struct((-F.col("iou")).alias("neg"), F.col("t_x_min"), F.col("t_y_min"),
                           F.col("t_x_max"), F.col("t_y_max"))).alias("c")
-    claims = pairs.groupBy(*DET_KEY, "class").agg(best).select(
+    claims = stage(pairs.groupBy(*DET_KEY, "class").agg(best).select(
         *DET_KEY, "class", (-F.col("c.neg")).alias("iou"),
-        *[F.col(f"c.{c}").alias(c) for c in TRUTH_BOX])
+        *[F.col(f"c.{c}").alias(c) for c in TRUTH_BOX]), "voc_claims")
     out = dets.join(claims.drop("class"), list(DET_KEY), "left").withColumn(
         "iou", F.coalesce("iou", F.lit(0.0)))
     box_key = ["run_id", "image_id", "class", *TRUTH_BOX]
@@ -170,24 +171,24 @@ def precision_envelope(rows: DataFrame, group_cols: Sequence[str], tp_cols: Sequ
     joined = keyed.join(per_bucket, [*g, "_b"])
     inside = Window.partitionBy(*g, "_b").orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumn("seen", F.col("_n0") + F.row_number().over(inside))
-    for t in tp_cols:
-        out = out.withColumn(f"cum_{t}", F.col(f"_s0_{t}") + F.sum(f"_i_{t}").over(upto))
-        out = out.withColumn(f"_p_{t}", F.col(f"cum_{t}") / F.col("seen"))
     after = inside.rowsBetween(0, Window.unboundedFollowing)
-    for t in tp_cols:
-        out = out.withColumn(f"_in_{t}", F.max(f"_p_{t}").over(after))
+    # one select per phase, so that Spark evaluates each phase's window
+    # functions in a single Window operator
+    out = joined.select("*", (F.col("_n0") + F.row_number().over(inside)).alias("seen"),
+                        *[(F.col(f"_s0_{t}") + F.sum(f"_i_{t}").over(upto)).alias(f"cum_{t}")
+                          for t in tp_cols])
+    out = out.select("*", *[F.max(F.col(f"cum_{t}") / F.col("seen")).over(after).alias(f"_in_{t}")
+                            for t in tp_cols])
     # best precision of every later bucket, again from a small table
-    bucket_max = out.groupBy(*g, "_b").agg(*[F.max(f"_p_{t}").alias(f"_m_{t}") for t in tp_cols])
+    bucket_max = out.groupBy(*g, "_b").agg(*[F.max(f"_in_{t}").alias(f"_m_{t}") for t in tp_cols])
     later = Window.partitionBy(*g).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
     bucket_max = bucket_max.select(*g, "_b", *[F.max(f"_m_{t}").over(later).alias(f"_l_{t}")
                                                for t in tp_cols])
-    out = out.join(bucket_max, [*g, "_b"])
-    for t in tp_cols:
-        out = out.withColumn(f"env_{t}", F.greatest(F.col(f"_in_{t}"),
-                                                    F.coalesce(f"_l_{t}", F.lit(0.0))))
+    out = out.join(bucket_max, [*g, "_b"]).select(
+        "*", *[F.greatest(F.col(f"_in_{t}"), F.coalesce(f"_l_{t}", F.lit(0.0))).alias(f"env_{t}")
+               for t in tp_cols])
     drop = ["_b", "_n0"] + [c for t in tp_cols for c in
-                            (f"_i_{t}", f"_s0_{t}", f"_p_{t}", f"_in_{t}", f"_l_{t}")]
+                            (f"_i_{t}", f"_s0_{t}", f"_in_{t}", f"_l_{t}")]
     return out.drop(*drop)
 
 
@@ -211,7 +212,7 @@ def average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
                       thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """All-point (VOC) AP per run and class at every threshold; ap50 is AP
     at the first threshold and ap50_95 the mean over all of them."""
-    matched = voc_matches(dets, truth, thresholds)
+    matched = stage(voc_matches(dets, truth, thresholds), "voc_matches")
     tps = [f"tp_{i}" for i in range(len(thresholds))]
     env = precision_envelope(matched.filter(F.col("class").isNotNull()), ["run_id", "class"], tps,
                              ap_order())
@@ -275,54 +276,36 @@ def confidence_curves(dets: DataFrame, truth: DataFrame, runs: DataFrame, steps:
 # --------------------------------------------------------------------------
 # greedy matching (COCO, confusion)
 
-_PAIR_COLS = ["label", "confidence", *CORNERS, *TRUTH_BOX, "iou"]
-
-
-def _greedy(pdf: pd.DataFrame, thresholds: Sequence[float],
-            truth_cols: Sequence[str] = TRUTH_BOX) -> pd.DataFrame:
+def _greedy_step(thresholds: Sequence[float], n_det: int, n_truth: int):
     """Per threshold, visit detections in rank order; each takes the free
     truth box of highest IoU at or above the threshold (ties: lowest
-    corners)."""
-    pdf = pdf.sort_values(["confidence", "x_min", "y_min", "x_max", "y_max", "label",
-                           "iou", *TRUTH_BOX, *[c for c in truth_cols if c not in TRUTH_BOX]],
-                          ascending=[False, True, True, True, True, True, False]
-                          + [True] * len(truth_cols), kind="mergesort")
-    det_cols = ["label", "confidence", *CORNERS]
-    out = []
-    for ti, t in enumerate(thresholds):
-        taken = set()
-        decided = set()
-        for row in pdf.itertuples(index=False):
-            det = tuple(getattr(row, c) for c in det_cols)
-            if det in decided or row.iou < t:
-                continue
-            box = tuple(getattr(row, c) for c in truth_cols)
-            if box in taken:
-                continue
-            taken.add(box)
-            decided.add(det)
-            out.append((*det, *box, ti))
-    return pd.DataFrame(out, columns=[*det_cols, *truth_cols, "thr"])
+    corners). Rows arrive sorted by detection rank, then IoU descending,
+    then truth corners."""
+    def step(key, rows):
+        for ti, t in enumerate(thresholds):
+            taken, decided = set(), set()
+            for row in rows:
+                det, box, score = row[:n_det], row[n_det:n_det + n_truth], row[-1]
+                if score < t or det in decided or box in taken:
+                    continue
+                taken.add(box)
+                decided.add(det)
+                yield (*key, *det, *box, ti)
+    return step
 
 
 def greedy_matches(pairs: DataFrame, group_cols: Sequence[str],
                    thresholds: Sequence[float], truth_cols: Sequence[str] = TRUTH_BOX
                    ) -> DataFrame:
     """Matched (detection, truth box, threshold index) per group."""
-    g = list(group_cols)
-    truth_cols = list(truth_cols)
-    schema = (pairs.select(*g, "label", "confidence", *CORNERS, *truth_cols).schema
-              .add("thr", T.IntegerType()))
-    extra = [c for c in truth_cols if c not in TRUTH_BOX]
-
-    def run(key, pdf):
-        res = _greedy(pdf, thresholds, truth_cols)
-        for name, value in zip(g, key):
-            res[name] = value
-        return res[[f.name for f in schema.fields]]
-
-    return (pairs.select(*g, *_PAIR_COLS, *extra)
-            .groupBy(*g).applyInPandas(run, schema))
+    g, truth_cols = list(group_cols), list(truth_cols)
+    det_cols = ["label", "confidence", *CORNERS]
+    schema = (pairs.select(*g, *det_cols, *truth_cols).schema.add("thr", T.IntegerType()))
+    order = [F.col("confidence").desc(), "x_min", "y_min", "x_max", "y_max", "label",
+             F.col("iou").desc(), "t_x_min", "t_y_min", "t_x_max", "t_y_max",
+             *[c for c in truth_cols if c not in TRUTH_BOX]]
+    step = _greedy_step(thresholds, len(det_cols), len(truth_cols))
+    return scan_groups(pairs, g, order, [*det_cols, *truth_cols, "iou"], step, schema)
 
 
 def coco_average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
@@ -337,7 +320,8 @@ def coco_average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
     flags = (matched.groupBy("run_id", "image_id", "class", "label", "confidence", *CORNERS)
              .agg(*[F.max(F.col("thr") == i).alias(f"tp_{i}") for i in range(len(thresholds))]))
     rows = dets.filter(F.col("class").isNotNull()).join(
-        flags, ["run_id", "image_id", "class", "label", "confidence", *CORNERS], "left")
+        stage(flags, "coco_flags"), ["run_id", "image_id", "class", "label", "confidence", *CORNERS],
+        "left")
     tps = [f"tp_{i}" for i in range(len(thresholds))]
     for t in tps:
         rows = rows.withColumn(t, F.coalesce(t, F.lit(False)))
@@ -377,7 +361,8 @@ def confusion_matrix(dets: DataFrame, truth: DataFrame, runs: DataFrame, iou_min
     t = truth.select("image_id", F.col("class").alias("t_class"),
                      *[F.col(c).alias(f"t_{c}") for c in CORNERS])
     pairs = overlap_pairs(kept, t, ["image_id"]).filter(F.col("iou") >= iou_min)
-    matched = greedy_matches(pairs, ["run_id", "image_id"], (iou_min,), [*TRUTH_BOX, "t_class"])
+    matched = stage(greedy_matches(pairs, ["run_id", "image_id"], (iou_min,),
+                                   [*TRUTH_BOX, "t_class"]), "confusion_matches")
     m = matched.join(kept, ["run_id", "image_id", "label", "confidence", *CORNERS])
     hits = m.groupBy("run_id", F.col("t_class").alias("true_class"),
                      F.col("pred").alias("predicted_class")).agg(F.count(F.lit(1)).alias("pairs"))
@@ -417,28 +402,19 @@ def nms(detections: DataFrame, iou_max: float = 0.7, grid: int = 4) -> DataFrame
                                                 ("x_min", "y_min", "x_max", "y_max")],
                       F.col("t_label"))
     edges = pairs.filter((F.col("iou") > iou_max) & (first < second))
-    schema = "run_id string, image_id string, class string, label string, confidence double, " \
-             "x_min double, x_max double, y_min double, y_max double"
     keys = ["label", "confidence", *CORNERS]
+    schema = dets.select("run_id", "image_id", "class", *keys).schema
 
-    def suppress(key, pdf):
-        pdf = pdf.sort_values(["confidence", "x_min", "y_min", "x_max", "y_max", "label"],
-                              ascending=[False, True, True, True, True, True], kind="mergesort")
+    def suppress(key, rows):
         dropped = set()
-        out = []
-        for row in pdf.itertuples(index=False):
-            a = tuple(getattr(row, c) for c in keys)
-            b = tuple(getattr(row, f"t_{c}") for c in keys)
+        for row in rows:
+            a, b = row[:len(keys)], row[len(keys):]
             if a not in dropped and b not in dropped:
                 dropped.add(b)
-                out.append(b)
-        res = pd.DataFrame(out, columns=keys)
-        res.insert(0, "class", key[2])
-        res.insert(0, "image_id", key[1])
-        res.insert(0, "run_id", key[0])
-        return res
-
-    suppressed = (edges.select("run_id", "image_id", "class", *keys, *[f"t_{c}" for c in keys])
-                  .groupBy("run_id", "image_id", "class").applyInPandas(suppress, schema))
+                yield (*key, *b)
+
+    order = [F.col("confidence").desc(), "x_min", "y_min", "x_max", "y_max", "label"]
+    suppressed = scan_groups(edges, ["run_id", "image_id", "class"], order,
+                             [*keys, *[f"t_{c}" for c in keys]], suppress, schema)
     return (dets.join(suppressed, ["run_id", "image_id", "class", *keys], "left_anti")
             .select(*DET_KEY))

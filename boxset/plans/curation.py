@@ -16,7 +16,7 @@ from boxset.functions.columns import WHITE_SPACE
 from boxset.functions.vocab import TARGETS
 from boxset.operators import labels as L
 from boxset.operators import sampling, stats
-from boxset.operators.ranking import bounded_broadcast
+from boxset.operators.ranking import small_side
 from boxset.session import new_output_dir, read_table
 from boxset.sinks import files
 from boxset.sources import manifest
@@ -280,7 +280,7 @@ def _finite(a, b):
 
 def annotation_quality_gate(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     """Status and first failing rule of every box row."""
-    ids = bounded_broadcast(classes.select("label_id").distinct().withColumn("_known", F.lit(True)))
+    ids = small_side(classes.select("label_id").distinct().withColumn("_known", F.lit(True)))
     corners = [F.col(c) for c in L.CORNERS]
     x0, x1, y0, y1 = corners
     reason = (F.when(x0.isNull() | x1.isNull() | y0.isNull() | y1.isNull(), F.lit("null_corner"))

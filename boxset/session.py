@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -63,3 +64,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table of the dataset folder."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stage(df, name: str):
+    """Write an intermediate result once to the shared folder and read it
+    back, cutting its lineage.
+
+    Used where a plan reuses an expensive intermediate several times (each
+    reuse would otherwise recompute it) and where recomputing it after an
+    executor loss would be costly."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"stage/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
