@@ -18,6 +18,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import helpers defined in test modules by name
+    here = os.path.dirname(os.path.abspath(__file__))
+    paths = [here, os.path.dirname(here), os.environ.get("PYTHONPATH", "")]
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in paths if p)
     scratch = tempfile.mkdtemp(prefix="boxset-tests-")
     session = build_session("local[4]", 4, "boxset-tests",
                             {"spark.checkpoint.dir": f"{scratch}/checkpoints",
