@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxset.functions.vocab import TARGETS
-from boxset.operators.labels import named_boxes, resolve_classes, target_boxes, to_yolo
+from boxset.operators.labels import named_boxes, target_boxes, to_yolo
 from boxset.operators.ranking import small_side
 
 MEASURES = ("x_center", "y_center", "width", "height")
@@ -133,28 +133,31 @@ def box_correlation(boxes: DataFrame) -> DataFrame:
 
 
 def approx_images_per_class(boxes: DataFrame, classes: DataFrame,
-                            targets: Sequence[str] = TARGETS, rsd: float = 0.001) -> DataFrame:
-    """Estimated distinct images per target and exclusive ones, in a single
-    scan with HyperLogLog sketches and no shuffle of image ids.
-
-    Exclusive images of t are estimated by inclusion-exclusion:
-    |images with any target| - |images with a target other than t|.
+                            targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Estimated distinct images per target and exclusive ones in one scan
+    and one compact shuffle.
+
+    Each box contributes (64-bit hash of image_id, bit of its target). The
+    shuffle carries only those 9 bytes per image and map task, after
+    map-side OR-combining, instead of id strings and class sets. An image's
+    OR-ed mask gives both counts; the only error comes from hash
+    collisions, about n^2 / 2^65 merged images for n images.
     """
-    spark = boxes.sparkSession
     tb = target_boxes(boxes, classes, targets)
     wanted = [t.lower() for t in targets]
-    aggs = [F.approx_count_distinct("image_id", rsd).alias("_all")]
-    for t in wanted:
-        aggs.append(F.approx_count_distinct(
-            F.when(F.col("target") == t, F.col("image_id")), rsd).alias(f"in_{t}"))
-        aggs.append(F.approx_count_distinct(
-            F.when(F.col("target") != t, F.col("image_id")), rsd).alias(f"out_{t}"))
-    row = tb.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(t).alias("target"),
-        F.col(f"in_{t}").cast("double").alias("images_est"),
-        F.greatest(F.lit(0.0), (F.col("_all") - F.col(f"out_{t}")).cast("double")).alias("exclusive_est"))
-        for t in wanted])
+    bit = F.lit(0)
+    for i, t in enumerate(wanted):
+        bit = F.when(F.col("target") == t, F.lit(1 << i)).otherwise(bit)
+    masks = (tb.select(F.xxhash64("image_id").alias("h"), bit.alias("bit"))
+             .groupBy("h").agg(F.bit_or("bit").alias("mask")))
+    aggs = []
+    for i, t in enumerate(wanted):
+        b = 1 << i
+        aggs.append(F.count_if((F.col("mask").bitwiseAND(b)) != 0).cast("double").alias(f"in_{t}"))
+        aggs.append(F.count_if(F.col("mask") == b).cast("double").alias(f"ex_{t}"))
+    row = masks.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(t).alias("target"), F.col(f"in_{t}").alias("images_est"),
+                              F.col(f"ex_{t}").alias("exclusive_est")) for t in wanted])
     return row.select(F.explode(rows).alias("r")).select("r.*")
 
 
@@ -177,5 +180,3 @@ def approx_box_size_quantiles(boxes: DataFrame, classes: DataFrame,
                       *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def resolved_targets(classes: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    return resolve_classes(classes, targets)

@@ -57,3 +57,30 @@ def test_lists_and_samples_match_sql(spark, sf_dir, duck, job, sql):
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_lists_and_samples_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_same(job(spark, odd_dir), duck_odd, sql)
+
+
+def test_approx_images_per_class_within_tolerance(spark, sf_dir, odd_dir, duck, duck_odd):
+    for tables, con in ((sf_dir, duck), (odd_dir, duck_odd)):
+        exact = {r[0]: (r[1], r[2]) for r in con.execute(C.IMAGES_PER_CLASS_SQL).fetchall()}
+        for r in C.approx_images_per_class_job(spark, tables).collect():
+            for est, true in ((r["images_est"], exact[r["target"]][0]),
+                              (r["exclusive_est"], exact[r["target"]][1])):
+                assert abs(est - true) <= (10 if true < 500 else 0.02 * true)
+
+
+def test_approx_box_size_quantiles_ranks(spark, odd_dir, duck_odd):
+    import math
+    values = {}
+    for name, w, h in duck_odd.execute(
+            "SELECT n.label_text, b.x_max - b.x_min, b.y_max - b.y_min FROM box_annotations b "
+            "JOIN class_names n ON b.label_id = n.label_id").fetchall():
+        values.setdefault((name, "width"), []).append(w)
+        values.setdefault((name, "height"), []).append(h)
+    for r in C.approx_box_size_quantiles_job(spark, odd_dir).collect():
+        vals = sorted(values[(r["class_name"], r["measure"])])
+        n = len(vals)
+        assert r["n"] == n
+        for q, got in ((0.5, r["q50"]), (0.9, r["q90"]), (0.99, r["q99"])):
+            want = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - want) for k in ranks) <= max(1, 0.01 * n)
