@@ -128,22 +128,32 @@ SELECT 'y_center', 'height', corr(y_center, height) FROM d UNION ALL
 SELECT 'width', 'height', corr(width, height) FROM d
 """
 
-ANNOTATION_QUALITY_GATE_SQL = """
-WITH r AS (
-  SELECT b.image_id, b.label_id, b.x_min, b.x_max, b.y_min, b.y_max,
-    CASE WHEN b.x_min IS NULL OR b.x_max IS NULL OR b.y_min IS NULL OR b.y_max IS NULL THEN 'null_corner'
-         WHEN c.label_id IS NULL THEN 'unknown_label'
-         WHEN (NOT lower(CAST(b.x_min AS VARCHAR)) = 'nan' AND NOT lower(CAST(b.x_max AS VARCHAR)) = 'nan' AND b.x_min > b.x_max)
-           OR (NOT lower(CAST(b.y_min AS VARCHAR)) = 'nan' AND NOT lower(CAST(b.y_max AS VARCHAR)) = 'nan' AND b.y_min > b.y_max) THEN 'inverted'
-         WHEN lower(CAST(b.x_min AS VARCHAR)) = 'nan' OR lower(CAST(b.x_max AS VARCHAR)) = 'nan' OR lower(CAST(b.y_min AS VARCHAR)) = 'nan' OR lower(CAST(b.y_max AS VARCHAR)) = 'nan'
-           OR least(b.x_min, b.x_max, b.y_min, b.y_max) < 0
-           OR greatest(b.x_min, b.x_max, b.y_min, b.y_max) > 1 THEN 'out_of_range'
-         WHEN b.x_min = b.x_max OR b.y_min = b.y_max THEN 'empty' END AS reason
-  FROM box_annotations b LEFT JOIN (SELECT DISTINCT label_id FROM class_names) c
-    ON b.label_id = c.label_id)
+_GATE_REASON_SQL = """CASE
+    WHEN b.x_min IS NULL OR b.x_max IS NULL OR b.y_min IS NULL OR b.y_max IS NULL THEN 'null_corner'
+    WHEN c.label_id IS NULL THEN 'unknown_label'
+    WHEN (lower(CAST(b.x_min AS VARCHAR)) <> 'nan' AND lower(CAST(b.x_max AS VARCHAR)) <> 'nan' AND b.x_min > b.x_max)
+      OR (lower(CAST(b.y_min AS VARCHAR)) <> 'nan' AND lower(CAST(b.y_max AS VARCHAR)) <> 'nan' AND b.y_min > b.y_max)
+      THEN 'inverted'
+    WHEN lower(CAST(b.x_min AS VARCHAR)) = 'nan' OR lower(CAST(b.x_max AS VARCHAR)) = 'nan'
+      OR lower(CAST(b.y_min AS VARCHAR)) = 'nan' OR lower(CAST(b.y_max AS VARCHAR)) = 'nan'
+      OR least(b.x_min, b.x_max, b.y_min, b.y_max) < 0
+      OR greatest(b.x_min, b.x_max, b.y_min, b.y_max) > 1 THEN 'out_of_range'
+    WHEN b.x_min = b.x_max OR b.y_min = b.y_max THEN 'empty' END"""
+
+_GATED_SQL = f"""
+SELECT b.*, {_GATE_REASON_SQL} AS reason
+FROM box_annotations b LEFT JOIN (SELECT DISTINCT label_id FROM class_names) c ON b.label_id = c.label_id
+"""
+
+ANNOTATION_QUALITY_GATE_SQL = f"""
 SELECT image_id, label_id, x_min, x_max, y_min, y_max,
        CASE WHEN reason IS NULL THEN 'valid' ELSE 'quarantined' END AS status, reason
-FROM r
+FROM ({_GATED_SQL})
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT source, reason, CAST(count(*) AS BIGINT) AS boxes FROM ({_GATED_SQL})
+WHERE reason IS NOT NULL GROUP BY source, reason
 """
 
 
@@ -278,24 +288,43 @@ def _finite(a, b):
     return ~F.isnan(a) & ~F.isnan(b)
 
 
-def annotation_quality_gate(boxes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Status and first failing rule of every box row."""
-    ids = small_side(classes.select("label_id").distinct().withColumn("_known", F.lit(True)))
+def _gate_reason():
+    """First failing validation rule of a box row, or null (needs _known)."""
     corners = [F.col(c) for c in L.CORNERS]
     x0, x1, y0, y1 = corners
-    reason = (F.when(x0.isNull() | x1.isNull() | y0.isNull() | y1.isNull(), F.lit("null_corner"))
-              .when(F.col("_known").isNull(), F.lit("unknown_label"))
-              .when((_finite(x0, x1) & (x0 > x1)) | (_finite(y0, y1) & (y0 > y1)), F.lit("inverted"))
-              .when(F.isnan(x0) | F.isnan(x1) | F.isnan(y0) | F.isnan(y1)
-                    | (F.least(*corners) < 0) | (F.greatest(*corners) > 1), F.lit("out_of_range"))
-              .when((x0 == x1) | (y0 == y1), F.lit("empty")))
-    return (boxes.join(ids, "label_id", "left")
-            .withColumn("reason", reason)
+    return (F.when(x0.isNull() | x1.isNull() | y0.isNull() | y1.isNull(), F.lit("null_corner"))
+            .when(F.col("_known").isNull(), F.lit("unknown_label"))
+            .when((_finite(x0, x1) & (x0 > x1)) | (_finite(y0, y1) & (y0 > y1)), F.lit("inverted"))
+            .when(F.isnan(x0) | F.isnan(x1) | F.isnan(y0) | F.isnan(y1)
+                  | (F.least(*corners) < 0) | (F.greatest(*corners) > 1), F.lit("out_of_range"))
+            .when((x0 == x1) | (y0 == y1), F.lit("empty")))
+
+
+def _with_reason(boxes: DataFrame, classes: DataFrame) -> DataFrame:
+    ids = small_side(classes.select("label_id").distinct().withColumn("_known", F.lit(True)))
+    return boxes.join(ids, "label_id", "left").withColumn("reason", _gate_reason())
+
+
+def annotation_quality_gate(boxes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Status and first failing rule of every box row."""
+    return (_with_reason(boxes, classes)
             .withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid"))
                         .otherwise(F.lit("quarantined")))
             .select("image_id", "label_id", *L.CORNERS, "status", "reason"))
 
 
+def quarantine_summary(boxes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Quarantined boxes per annotation source and failed rule."""
+    return (_with_reason(boxes, classes).filter(F.col("reason").isNotNull())
+            .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("boxes")))
+
+
+def quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined boxes per annotation source and failed rule, to follow
+    annotation quality per labelling source."""
+    return quarantine_summary(_boxes(spark, tables_dir), _classes(spark, tables_dir))
+
+
 def annotation_quality_gate_job(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Validate raw boxes; valid and quarantined rows go to separate tables
@@ -442,3 +471,36 @@ def curate_balanced_sample_job(spark: SparkSession, tables_dir: str, per_class:
     files.write_parquet(weights, f"{out_dir}/class_weights.parquet")
     files.write_json_array(stats.dataset_stats(labels), f"{out_dir}/stats_json")
     return labels
+
+
+# --- further curation reports -------------------------------------------------
+
+CLASS_COOCCURRENCE_SQL = f"""
+WITH s AS (SELECT DISTINCT image_id, target FROM ({TARGET_BOXES_SQL}))
+SELECT a.target AS target_a, b.target AS target_b, CAST(count(*) AS BIGINT) AS images
+FROM s a JOIN s b ON a.image_id = b.image_id AND a.target < b.target
+GROUP BY 1, 2
+"""
+
+
+def class_cooccurrence(class_sets: DataFrame) -> DataFrame:
+    """Images per unordered pair of target classes occurring together.
+
+    Each image contributes its own class pairs (at most six for four
+    targets), generated from its sorted class set; no join between images
+    is needed."""
+    pairs = F.flatten(F.transform(
+        "classes", lambda a, i: F.transform(
+            F.slice("classes", i + 2, 1 << 16), lambda b: F.struct(a.alias("target_a"),
+                                                                    b.alias("target_b")))))
+    return (class_sets.filter(F.col("n_classes") >= 2)
+            .select(F.explode(pairs).alias("p")).select("p.*")
+            .groupBy("target_a", "target_b").agg(F.count(F.lit(1)).alias("images")))
+
+
+def class_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images per pair of target classes seen together, the pool that
+    balanced sampling falls back on after exclusive images."""
+    return class_cooccurrence(stats.image_class_sets(_targets(spark, tables_dir)))
+
+

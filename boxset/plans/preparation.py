@@ -25,17 +25,6 @@ SELECT DISTINCT b.image_id, n.label_text, b.x_min, b.x_max, b.y_min, b.y_max
 FROM box_annotations b JOIN class_names n ON b.label_id = n.label_id
 """
 
-YOLO_LABEL_TEXT_SQL = f"""
-WITH l AS ({YOLO_LINES_SQL}),
-c AS (SELECT image_id,
-        CASE label_text WHEN 'Car' THEN 0 WHEN 'Taxi' THEN 1 WHEN 'Truck' THEN 2 WHEN 'Bus' THEN 3 END AS class_id,
-        (x_min + x_max) / 2 AS xc, (y_min + y_max) / 2 AS yc, x_max - x_min AS w, y_max - y_min AS h FROM l)
-SELECT image_id, CAST(count(class_id) AS INT) AS line_count,
-       list_sort(list([class_id, xc, yc, w, h]) FILTER (WHERE class_id IS NOT NULL)) AS label_file
-FROM c GROUP BY image_id
-"""
-
-
 def prepare(blobs: DataFrame, boxes: DataFrame, classes: DataFrame, fraction: float = 0.9,
             seed: int = 42) -> DataFrame:
     """One row per stored image with at least one target label: split,
@@ -143,6 +132,12 @@ def yolo_class_counts_job(spark: SparkSession, tables_dir: str, by_split: bool =
     return yolo.class_counts(lines, by_split=by_split)
 
 
+def split_class_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label instances per class id and split of the prepared dataset, to
+    check that the unstratified split keeps every class in validation."""
+    return yolo_class_counts_job(spark, tables_dir, by_split=True)
+
+
 def split_sizes_job(spark: SparkSession, tables_dir: str, fraction: float = 0.9, seed: int = 42
                     ) -> DataFrame:
     """Images in the train and validation splits of the prepared dataset."""

@@ -24,6 +24,8 @@ CASES = [
     (C.box_correlation_job, C.BOX_CORRELATION_SQL),
     (C.annotation_quality_gate_job, C.ANNOTATION_QUALITY_GATE_SQL),
     (C.dataset_stats_job, C.DATASET_STATS_SQL),
+    (C.class_cooccurrence_job, C.CLASS_COOCCURRENCE_SQL),
+    (C.quarantine_summary_job, C.QUARANTINE_SUMMARY_SQL),
 ]
 
 

@@ -136,3 +136,12 @@ def test_dataset_export_listing(spark, sf_dir, tmp_path):
         kinds[r["kind"]] = kinds.get(r["kind"], 0) + 1
         assert os.path.getsize(f"{out}/export/{r['path']}") == r["bytes"]
     assert kinds["yaml"] == 1 and kinds["image"] == kinds["label"]
+
+
+def test_split_class_balance(spark, sf_dir):
+    rows = P.split_class_balance_job(spark, sf_dir).collect()
+    assert sorted((r["split"], r["class_id"]) for r in rows) == \
+        [(s, i) for s in ("train", "val") for i in range(4)]
+    totals = {r["class_id"]: r["instances"] for r in P.yolo_class_counts_job(spark, sf_dir).collect()}
+    for i in range(4):
+        assert sum(r["instances"] for r in rows if r["class_id"] == i) == totals[i]
