@@ -43,6 +43,16 @@ def picture_info(content) -> Column:
     return _picture_info(F.col(content) if isinstance(content, str) else content)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-picture Python work at least one task per core: inputs read
+    from fewer splits than the cluster's parallelism (a small table in one
+    file) are spread round-robin; large inputs are left as they are."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",
                 width: int | None = None, height: int | None = None,
                 pixels: str = "pixels") -> DataFrame:
@@ -77,7 +87,7 @@ def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",
                 cols.update({"width": ws, "height": hs, "channels": cs, pixels: px})
                 yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema(out_schema))
 
-    return df.select(*names, content).mapInArrow(convert, out_schema)
+    return spread(df.select(*names, content)).mapInArrow(convert, out_schema)
 
 
 def _arrow_schema(schema: T.StructType) -> pa.Schema:

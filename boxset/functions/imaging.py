@@ -271,8 +271,13 @@ def resize_bilinear(rgb: np.ndarray, width: int, height: int) -> np.ndarray:
 
     y0, y1, fy = axis(h, height)
     x0, x1, fx = axis(w, width)
-    img = rgb.astype(np.float64)
-    top = img[y0][:, x0] * (1 - fx)[None, :, None] + img[y0][:, x1] * fx[None, :, None]
-    bot = img[y1][:, x0] * (1 - fx)[None, :, None] + img[y1][:, x1] * fx[None, :, None]
-    out = top * (1 - fy)[:, None, None] + bot * fy[:, None, None]
-    return np.clip(np.rint(out), 0, 255).astype(np.uint8)
+    # rows flattened to (h, w * 3) so that numpy loops run along long rows
+    flat = rgb.reshape(h, w * 3).astype(np.float32)
+    chan = np.arange(3)
+    c0 = (x0[:, None] * 3 + chan).ravel()
+    c1 = (x1[:, None] * 3 + chan).ravel()
+    wx = np.repeat(fx.astype(np.float32), 3)
+    rows = flat[:, c0] * (1 - wx) + flat[:, c1] * wx
+    wy = fy.astype(np.float32)[:, None]
+    out = rows[y0] * (1 - wy) + rows[y1] * wy
+    return np.clip(np.rint(out), 0, 255).astype(np.uint8).reshape(height, width, 3)

@@ -38,9 +38,18 @@ def stored_image_ids(blobs: DataFrame) -> DataFrame:
     return readable(blobs, "bulk").select("image_id").distinct()
 
 
-def latest_per_image(rows: DataFrame, extra=("width", "height")) -> DataFrame:
+def latest_per_image(rows: DataFrame, extra=("width", "height"), partitions: int | None = None
+                     ) -> DataFrame:
     """The winning row per image_id: latest received_at, then larger
-    batch_id, then larger content bytes."""
+    batch_id, then larger content bytes.
+
+    ``partitions`` fixes the number of output partitions (the grouping then
+    reuses that hash partitioning). Callers that decode or resize the
+    winners in Python pass it, because adaptive execution would otherwise
+    merge the small aggregated rows into very few tasks just before the
+    expensive per-picture step."""
+    if partitions:
+        rows = rows.repartition(partitions, "image_id")
     order = ["received_at", "batch_id", "content"]
     keep = [c for c in ("source", "file_name", *extra) if c in rows.columns]
     best = F.max(F.struct(*order, *keep)).alias("w")

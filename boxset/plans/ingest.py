@@ -196,12 +196,13 @@ def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
     checked = store.inspect_blobs(blobs.filter(F.col("source") == "bulk"))
     rejects = checked.filter(~F.col("ok")).select("image_id", "file_name", "batch_id",
                                                   "received_at", "reason")
-    winners = store.latest_per_image(checked.filter(F.col("ok")), extra=())
+    parts = int(blobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    winners = store.latest_per_image(checked.filter(F.col("ok")), extra=(), partitions=parts)
     if previous_images is not None:
         both = previous_images.select("image_id", "received_at", "batch_id",
                                       F.col("image_data").alias("content")).unionByName(
             winners.select("image_id", "received_at", "batch_id", "content"))
-        winners = store.latest_per_image(both, extra=())
+        winners = store.latest_per_image(both, extra=(), partitions=parts)
     images = with_pixels(winners.withColumn("image_data", F.col("content")),
                          ["image_id", "received_at", "batch_id", "image_data"],
                          width=size[0], height=size[1])
