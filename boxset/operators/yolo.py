@@ -52,7 +52,7 @@ def parse_label_text(files: DataFrame, text_col: str = "value") -> DataFrame:
 
 def read_label_files(spark, pattern: str) -> DataFrame:
     """Read label files (one row per file) with their path."""
-    return (spark.read.option("wholetext", "true").text(pattern)
+    return (spark.read.text(pattern, wholetext=True)
             .select("value", F.col("_metadata.file_path").alias("file_path")))
 
 

@@ -111,14 +111,19 @@ def test_readback_equals_prepared_lines(spark, sf_dir, duck_pics):
             (r["class_id"], r["x_center"], r["y_center"], r["width"], r["height"]))
     want = {k: v for k, v in expected_files(duck_pics, PREPARED_LINES_SQL).items() if v}
     assert {k: sorted(v) for k, v in got.items()} == want
-    assert all(r["line_no"] >= 1 for r in rows)
+    numbers = {}
+    for r in rows:
+        numbers.setdefault(r["image_id"], []).append(r["line_no"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in numbers.values())
+    assert any(len(v) > 1 for v in numbers.values())
 
 
 def test_invalid_class_lines(spark, odd_dir, tmp_path):
     out = str(tmp_path / "audit")
     assert P.invalid_class_lines_job(spark, odd_dir, out_dir=out).count() == 0
     folder = f"{out}/labels"
-    name = sorted(f for f in os.listdir(folder) if os.path.getsize(f"{folder}/{f}") > 0)[0]
+    name = max(sorted(f for f in os.listdir(folder) if not f.startswith(".")),
+               key=lambda f: open(f"{folder}/{f}").read().count("\n"))
     lines = open(f"{folder}/{name}").read().splitlines()
     # a label file edited by hand to carry an unknown class id
     with open(f"{folder}/{name}", "w") as fh:
