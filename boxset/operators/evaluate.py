@@ -153,42 +153,64 @@ def voc_matches(dets: DataFrame, truth: DataFrame, thresholds: Sequence[float] =
 
 def precision_envelope(rows: DataFrame, group_cols: Sequence[str], tp_cols: Sequence[str],
                        order: Sequence[Column], buckets: int = CONF_BUCKETS) -> DataFrame:
-    """Add, along ``order`` within ``group_cols`` (confidence descending
-    first): ``seen`` (rank), ``cum_<tp>`` running true positives and
-    ``env_<tp>`` = the highest precision at this rank or any later one."""
+    """Add, along ``order`` within ``group_cols`` (confidence descending,
+    then image_id, ...): ``seen`` (rank), ``cum_<tp>`` running true
+    positives and ``env_<tp>`` = the highest precision at this rank or any
+    later one.
+
+    Rows fall into buckets that are contiguous in that order: a confidence
+    bin, then within it the exact confidence and a two-character image-id
+    prefix. Counts and maxima per bucket form small tables whose running
+    sums and suffix maxima give every bucket its offsets, so the row-level
+    windows run per bucket; even a confidence value shared by a large part
+    of the detections is split over 256 image-id prefixes."""
     g = list(group_cols)
     conf_bin = F.least(F.lit(buckets), F.greatest(F.lit(0), F.floor(F.col("confidence") * buckets)))
-    keyed = rows.withColumn("_b", (F.lit(buckets) - conf_bin).cast("int"))
-    for t in tp_cols:
-        keyed = keyed.withColumn(f"_i_{t}", F.col(t).cast("int"))
-    # bucket offsets from a small per-bucket table
-    per_bucket = keyed.groupBy(*g, "_b").agg(
+    keyed = rows.select("*", (F.lit(buckets) - conf_bin).cast("int").alias("_b"),
+                        (-F.col("confidence")).alias("_c"), F.substring("image_id", 1, 2).alias("_p"),
+                        *[F.col(t).cast("int").alias(f"_i_{t}") for t in tp_cols])
+    sub = ["_b", "_c", "_p"]
+    # per-bucket counts -> offsets: earlier bins, then earlier buckets in the bin
+    counts = keyed.groupBy(*g, *sub).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(f"_i_{t}").alias(f"_s_{t}") for t in tp_cols])
-    before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(
-        *g, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n0"),
-        *[F.coalesce(F.sum(f"_s_{t}").over(before), F.lit(0)).alias(f"_s0_{t}") for t in tp_cols])
-    joined = keyed.join(per_bucket, [*g, "_b"])
-    inside = Window.partitionBy(*g, "_b").orderBy(*order)
+    in_bin = Window.partitionBy(*g, "_b").orderBy("_c", "_p").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(
+        "*", F.coalesce(F.sum("_n").over(in_bin), F.lit(0)).alias("_n1"),
+        *[F.coalesce(F.sum(f"_s_{t}").over(in_bin), F.lit(0)).alias(f"_s1_{t}") for t in tp_cols])
+    bins = counts.groupBy(*g, "_b").agg(
+        F.sum("_n").alias("_bn"), *[F.sum(f"_s_{t}").alias(f"_bs_{t}") for t in tp_cols])
+    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    bins = bins.select(
+        *g, "_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_n0"),
+        *[F.coalesce(F.sum(f"_bs_{t}").over(earlier), F.lit(0)).alias(f"_s0_{t}") for t in tp_cols])
+    offsets = counts.join(bins, [*g, "_b"]).select(
+        *g, *sub, (F.col("_n0") + F.col("_n1")).alias("_o"),
+        *[(F.col(f"_s0_{t}") + F.col(f"_s1_{t}")).alias(f"_o_{t}") for t in tp_cols])
+    inside = Window.partitionBy(*g, *sub).orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, 0)
     after = inside.rowsBetween(0, Window.unboundedFollowing)
-    # one select per phase, so that Spark evaluates each phase's window
-    # functions in a single Window operator
-    out = joined.select("*", (F.col("_n0") + F.row_number().over(inside)).alias("seen"),
-                        *[(F.col(f"_s0_{t}") + F.sum(f"_i_{t}").over(upto)).alias(f"cum_{t}")
-                          for t in tp_cols])
+    # one select per phase, so that each phase's window functions share one
+    # Window operator
+    out = keyed.join(offsets, [*g, *sub]).select(
+        "*", (F.col("_o") + F.row_number().over(inside)).alias("seen"),
+        *[(F.col(f"_o_{t}") + F.sum(f"_i_{t}").over(upto)).alias(f"cum_{t}") for t in tp_cols])
     out = out.select("*", *[F.max(F.col(f"cum_{t}") / F.col("seen")).over(after).alias(f"_in_{t}")
                             for t in tp_cols])
-    # best precision of every later bucket, again from a small table
-    bucket_max = out.groupBy(*g, "_b").agg(*[F.max(f"_in_{t}").alias(f"_m_{t}") for t in tp_cols])
-    later = Window.partitionBy(*g).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    bucket_max = bucket_max.select(*g, "_b", *[F.max(f"_m_{t}").over(later).alias(f"_l_{t}")
-                                               for t in tp_cols])
-    out = out.join(bucket_max, [*g, "_b"]).select(
-        "*", *[F.greatest(F.col(f"_in_{t}"), F.coalesce(f"_l_{t}", F.lit(0.0))).alias(f"env_{t}")
-               for t in tp_cols])
-    drop = ["_b", "_n0"] + [c for t in tp_cols for c in
-                            (f"_i_{t}", f"_s0_{t}", f"_in_{t}", f"_l_{t}")]
+    # best precision after each bucket: later buckets of its bin, then later bins
+    best = out.groupBy(*g, *sub).agg(*[F.max(f"_in_{t}").alias(f"_m_{t}") for t in tp_cols])
+    later_in_bin = Window.partitionBy(*g, "_b").orderBy("_c", "_p").rowsBetween(
+        1, Window.unboundedFollowing)
+    best_bins = best.groupBy(*g, "_b").agg(*[F.max(f"_m_{t}").alias(f"_bm_{t}") for t in tp_cols])
+    later_bins = Window.partitionBy(*g).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
+    best_bins = best_bins.select(*g, "_b", *[F.max(f"_bm_{t}").over(later_bins).alias(f"_lb_{t}")
+                                             for t in tp_cols])
+    best = best.select(*g, *sub, *[F.max(f"_m_{t}").over(later_in_bin).alias(f"_lk_{t}")
+                                   for t in tp_cols]).join(best_bins, [*g, "_b"])
+    out = out.join(best, [*g, *sub]).select(
+        "*", *[F.greatest(F.col(f"_in_{t}"), F.coalesce(f"_lk_{t}", F.lit(0.0)),
+                          F.coalesce(f"_lb_{t}", F.lit(0.0))).alias(f"env_{t}") for t in tp_cols])
+    drop = [*sub, "_o"] + [c for t in tp_cols for c in
+                           (f"_i_{t}", f"_o_{t}", f"_in_{t}", f"_lk_{t}", f"_lb_{t}")]
     return out.drop(*drop)
 
 

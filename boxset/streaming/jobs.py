@@ -9,6 +9,7 @@ rows already processed are neither lost nor counted twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,10 +160,12 @@ def stream_feedback_append(spark: SparkSession, detections_path: str, blobs: Dat
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    """Whether a Parquet folder was already written (by an earlier run)."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 # --- jobs over a folder of tables ---------------------------------------------
