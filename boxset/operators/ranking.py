@@ -40,20 +40,42 @@ def _bucket_offsets(df: DataFrame, group_cols: Sequence[str], bucket: str) -> Da
 
 
 def with_global_rank(df: DataFrame, order: Sequence[Column], bucket: Column,
-                     group_cols: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
+                     group_cols: Sequence[str] = (), rank_col: str = "rank",
+                     sub_bucket: Column | None = None) -> DataFrame:
     """Add the 1-based rank of each row within ``group_cols`` under ``order``.
 
     ``bucket`` must be non-decreasing along ``order`` (for example a prefix
-    of the leading sort key). Ties in ``order`` are broken arbitrarily, so
-    callers pass a total order.
+    of the leading sort key). ``sub_bucket`` optionally splits each bucket
+    further (it must be non-decreasing along ``order`` within a bucket, for
+    example the leading sort keys themselves), so that one hot bucket value
+    is not ranked by a single task: offsets within a bucket come from a
+    window over the small per-sub-bucket count table, partitioned by bucket.
+    Ties in ``order`` are broken arbitrarily, so callers pass a total order.
     """
+    g = list(group_cols)
     keyed = df.withColumn("_bucket", bucket)
-    offsets = _bucket_offsets(keyed.select(*group_cols, "_bucket"), group_cols, "_bucket")
-    offsets = offsets.select(*group_cols, "_bucket", "_before")
-    w = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    return (keyed.join(offsets, [*group_cols, "_bucket"])
+    if sub_bucket is None:
+        offsets = _bucket_offsets(keyed.select(*g, "_bucket"), g, "_bucket")
+        offsets = offsets.select(*g, "_bucket", "_before")
+        w = Window.partitionBy(*g, "_bucket").orderBy(*order)
+        return (keyed.join(offsets, [*g, "_bucket"])
+                .withColumn(rank_col, F.col("_before") + F.row_number().over(w))
+                .drop("_bucket", "_before"))
+    keyed = keyed.withColumn("_sub", sub_bucket)
+    counts = keyed.groupBy(*g, "_bucket", "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    in_bucket = (Window.partitionBy(*g, "_bucket").orderBy("_sub")
+                 .rowsBetween(Window.unboundedPreceding, -1))
+    counts = counts.withColumn("_before_sub", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
+    totals = counts.groupBy(*g, "_bucket").agg(F.sum("_n").alias("_bucket_rows"))
+    earlier = Window.partitionBy(*g).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*g, "_bucket",
+                           F.coalesce(F.sum("_bucket_rows").over(earlier), F.lit(0)).alias("_before"))
+    offsets = counts.join(totals, [*g, "_bucket"]).select(
+        *g, "_bucket", "_sub", (F.col("_before") + F.col("_before_sub")).alias("_before"))
+    w = Window.partitionBy(*g, "_bucket", "_sub").orderBy(*order)
+    return (keyed.join(offsets, [*g, "_bucket", "_sub"])
             .withColumn(rank_col, F.col("_before") + F.row_number().over(w))
-            .drop("_bucket", "_before"))
+            .drop("_bucket", "_sub", "_before"))
 
 
 def flag_first_k(df: DataFrame, order: Sequence[Column], bucket: Column, k=None,

@@ -106,8 +106,12 @@ def append_labels(table: DataFrame | None, batch: DataFrame, replace: bool = Fal
         if replace:
             base = table.join(batch.select("image_id").distinct(), "image_id", "left_anti")
     order = [F.col("image_id"), F.col("label_name"), *[F.col(c) for c in CORNERS]]
+    # ids only need to be unique: buckets by a hash of the whole row spread
+    # an image with very many labels over all buckets
+    row_hash = F.md5(F.concat_ws("|", "image_id", "label_name",
+                                 *[F.col(c).cast("string") for c in CORNERS]))
     ranked = with_global_rank(batch.select("image_id", *CORNERS, "label_name"), order,
-                              hash_bucket(F.md5("image_id"), 2), rank_col="_rank")
+                              hash_bucket(row_hash, 3), rank_col="_rank")
     new = ranked.select((start + F.col("_rank")).alias("id"), "image_id", *CORNERS, "label_name")
     return new if base is None else base.select(new.columns).unionByName(new)
 

@@ -81,7 +81,8 @@ def annotate_uploads_job(spark: SparkSession, tables_dir: str, run_id: str = SER
     detected = shown.filter(F.col("origin") == "detected")
     feedback = A.feedback_rows(detected)
     feedback = with_global_rank(feedback, [F.col(c) for c in A.FEEDBACK_COLUMNS[1:9]],
-                                F.substring("image_id", 1, 2), rank_col="_k")
+                                F.substring("image_id", 1, 2), rank_col="_k",
+                                sub_bucket=F.struct("image_id", "source", "label_name"))
     files.write_parquet(feedback.withColumn("id", F.col("_k")).drop("_k")
                         .select(*A.FEEDBACK_COLUMNS), f"{out_dir}/feedback.parquet")
     drawn = A.draw_boxes(ups.select("image_id", "received_at", "content"),
@@ -106,7 +107,8 @@ def append_feedback(log: DataFrame, new_rows: DataFrame) -> DataFrame:
     image_id, label_name, confidence and corners."""
     top = int(log.agg(F.max("id")).first()[0] or 0)
     order = [F.col(c) for c in ("image_id", "label_name", "confidence", *CORNERS)]
-    ranked = with_global_rank(new_rows, order, F.substring("image_id", 1, 2), rank_col="_k")
+    ranked = with_global_rank(new_rows, order, F.substring("image_id", 1, 2), rank_col="_k",
+                              sub_bucket=F.struct("image_id", "label_name", "confidence"))
     return ranked.withColumn("id", F.lit(top).cast("bigint") + F.col("_k")).select(
         *A.FEEDBACK_COLUMNS)
 

@@ -129,7 +129,8 @@ def _feedback_batch(out_dir: str):
         rows = A.feedback_rows(to_pixels(df))
         order = [F.col(c) for c in ("image_id", "label_name", "confidence", "x_min", "x_max",
                                     "y_min", "y_max")]
-        ranked = with_global_rank(rows, order, F.substring("image_id", 1, 2), rank_col="_r")
+        ranked = with_global_rank(rows, order, F.substring("image_id", 1, 2), rank_col="_r",
+                                  sub_bucket=F.struct("image_id", "label_name", "confidence"))
         # ids: the micro-batch id in the high bits, the rank within the batch below
         base = F.lit((batch_id + 1) << 40).cast("bigint")
         (ranked.withColumn("id", base + F.col("_r")).select(*A.FEEDBACK_COLUMNS)

@@ -68,3 +68,9 @@ def test_unpartitioned_windows_only_over_aggregates(spark, sf_dir, job):
             first_agg = below.find("HashAggregate")
             first_scan = below.find("Scan")
             assert first_agg != -1 and (first_scan == -1 or first_agg < first_scan)
+
+
+@pytest.mark.parametrize("job", [crawl.video_shortlist_job, crawl.download_cap_attempts_job],
+                         ids=lambda j: j.__name__)
+def test_small_top_k_per_key_is_limited_before_the_shuffle(spark, sf_dir, job):
+    assert "WindowGroupLimit" in plan_text(job(spark, sf_dir))
