@@ -40,11 +40,6 @@ def file_stem(c) -> Column:
     return F.regexp_replace(col(c), r"^([.]*[^.].*)[.][^.]*$", "$1")
 
 
-def trunc_int(c) -> Column:
-    """Truncate a double towards zero to an int."""
-    return col(c).cast("int")
-
-
 def iou(ax0, ax1, ay0, ay1, bx0, bx1, by0, by1) -> Column:
     """Intersection over union of two corner boxes; widths clip at 0 and an
     empty union gives 0."""

@@ -298,17 +298,26 @@ def confidence_curves(dets: DataFrame, truth: DataFrame, runs: DataFrame, steps:
 # --------------------------------------------------------------------------
 # greedy matching (COCO, confusion)
 
-def _greedy_step(thresholds: Sequence[float], n_det: int, n_truth: int):
-    """Per threshold, visit detections in rank order; each takes the free
-    truth box of highest IoU at or above the threshold (ties: lowest
-    corners). Rows arrive sorted by detection rank, then IoU descending,
-    then truth corners."""
+def _greedy_step(thresholds: Sequence[float], n_det: int, n_truth: int, fallback: bool):
+    """Per threshold, visit detections in rank order. With ``fallback`` a
+    detection takes the free truth box of highest IoU at or above the
+    threshold; without it, it takes its own highest-IoU truth box only when
+    that box is still free and at or above the threshold. Rows arrive
+    sorted by detection rank, then IoU descending, then truth corners."""
     def step(key, rows):
         for ti, t in enumerate(thresholds):
             taken, decided = set(), set()
             for row in rows:
                 det, box, score = row[:n_det], row[n_det:n_det + n_truth], row[-1]
-                if score < t or det in decided or box in taken:
+                if det in decided:
+                    continue
+                if score < t:
+                    if not fallback:
+                        decided.add(det)
+                    continue
+                if box in taken:
+                    if not fallback:
+                        decided.add(det)
                     continue
                 taken.add(box)
                 decided.add(det)
@@ -317,8 +326,8 @@ def _greedy_step(thresholds: Sequence[float], n_det: int, n_truth: int):
 
 
 def greedy_matches(pairs: DataFrame, group_cols: Sequence[str],
-                   thresholds: Sequence[float], truth_cols: Sequence[str] = TRUTH_BOX
-                   ) -> DataFrame:
+                   thresholds: Sequence[float], truth_cols: Sequence[str] = TRUTH_BOX,
+                   fallback: bool = True) -> DataFrame:
     """Matched (detection, truth box, threshold index) per group."""
     g, truth_cols = list(group_cols), list(truth_cols)
     det_cols = ["label", "confidence", *CORNERS]
@@ -326,7 +335,7 @@ def greedy_matches(pairs: DataFrame, group_cols: Sequence[str],
     order = [F.col("confidence").desc(), "x_min", "y_min", "x_max", "y_max", "label",
              F.col("iou").desc(), "t_x_min", "t_y_min", "t_x_max", "t_y_max",
              *[c for c in truth_cols if c not in TRUTH_BOX]]
-    step = _greedy_step(thresholds, len(det_cols), len(truth_cols))
+    step = _greedy_step(thresholds, len(det_cols), len(truth_cols), fallback)
     return scan_groups(pairs, g, order, [*det_cols, *truth_cols, "iou"], step, schema)
 
 
@@ -377,14 +386,18 @@ def coco_average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
 def confusion_matrix(dets: DataFrame, truth: DataFrame, runs: DataFrame, iou_min: float = 0.5,
                      min_conf: float = 0.25) -> DataFrame:
     """Counts of (true class, predicted class) per run with class-blind
-    greedy matching; 'background' stands for a missing partner."""
+    greedy matching; 'background' stands for a missing partner.
+
+    In confidence order each detection takes its own highest-IoU truth box
+    when that box is still free and overlaps by at least ``iou_min``;
+    otherwise it stays unmatched (no fallback to its next-best box)."""
     kept = dets.filter(F.col("confidence") >= min_conf).withColumn(
         "pred", F.coalesce("class", F.col("label")))
     t = truth.select("image_id", F.col("class").alias("t_class"),
                      *[F.col(c).alias(f"t_{c}") for c in CORNERS])
     pairs = overlap_pairs(kept, t, ["image_id"]).filter(F.col("iou") >= iou_min)
     matched = stage(greedy_matches(pairs, ["run_id", "image_id"], (iou_min,),
-                                   [*TRUTH_BOX, "t_class"]), "confusion_matches")
+                                   [*TRUTH_BOX, "t_class"], fallback=False), "confusion_matches")
     m = matched.join(kept, ["run_id", "image_id", "label", "confidence", *CORNERS])
     hits = m.groupBy("run_id", F.col("t_class").alias("true_class"),
                      F.col("pred").alias("predicted_class")).agg(F.count(F.lit(1)).alias("pairs"))

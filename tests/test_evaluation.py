@@ -66,20 +66,21 @@ def rank(d):
     return (-d[3], d[4], d[6], d[5], d[7], d[2])
 
 
-def greedy(dets, truths, thr, same_class=True):
-    """Matches of dets (sorted) to free truths in one image."""
+def greedy(dets, truths, thr, same_class=True, fallback=True):
+    """Matches of dets (sorted) to truths in one image: with fallback the
+    best free truth, without it the best truth only when it is free."""
     taken, hits = set(), {}
     for d in sorted(dets, key=rank):
         best = None
         for t in truths:
-            if t in taken or (same_class and t[1] != CANON.get(d[2].lower())):
+            if (fallback and t in taken) or (same_class and t[1] != CANON.get(d[2].lower())):
                 continue
             v = iou(d[4:8], t[2:6])
             if v >= thr:
-                key = (-v, t[2], t[4], t[3], t[5])
+                key = (-v, t[2], t[4], t[3], t[5], t[1])
                 if best is None or key < best[0]:
                     best = (key, t)
-        if best is not None:
+        if best is not None and best[1] not in taken:
             taken.add(best[1])
             hits[d] = best[1]
     return hits
@@ -145,7 +146,7 @@ def confusion_model(tables_dir, thr=0.5, min_conf=0.25):
         for img in {t[0] for t in truth} | {d[1] for d in mine}:
             truths = [t for t in truth if t[0] == img]
             ds = [d for d in mine if d[1] == img]
-            hits = greedy(ds, truths, thr, same_class=False)
+            hits = greedy(ds, truths, thr, same_class=False, fallback=False)
             for d in ds:
                 pred = CANON.get(d[2].lower(), d[2])
                 add(run, hits[d][1] if d in hits else "background", pred)

@@ -72,3 +72,12 @@ def test_metric_files_feed_metric_values(spark, tmp_path):
     got = sorted((r["experiment_id"], r["run_id"], r["line_no"], r["parsed"])
                  for r in R.metric_values(lines).collect())
     assert got == [("5", "r1", 1, True), ("5", "r1", 2, True), ("5", "r2", 1, True), ("5", "r2", 3, False)]
+
+
+def test_read_manifest_files(spark, tmp_path):
+    from boxset.sources import manifest
+    (tmp_path / "picked.txt").write_text("train/00a1\n\nvalidation/ff.jpg\n")
+    (tmp_path / "holdout.txt").write_text("test/0b\n")
+    rows = sorted(tuple(r) for r in manifest.read_manifest_lines(spark, str(tmp_path)).collect())
+    assert rows == [("holdout.txt", 1, "test/0b"), ("picked.txt", 1, "train/00a1"),
+                    ("picked.txt", 2, ""), ("picked.txt", 3, "validation/ff.jpg")]
