@@ -81,3 +81,22 @@ def test_read_manifest_files(spark, tmp_path):
     rows = sorted(tuple(r) for r in manifest.read_manifest_lines(spark, str(tmp_path)).collect())
     assert rows == [("holdout.txt", 1, "test/0b"), ("picked.txt", 1, "train/00a1"),
                     ("picked.txt", 2, ""), ("picked.txt", 3, "validation/ff.jpg")]
+
+
+def test_read_pictures_decodes_jpeg_and_png(spark, tmp_path):
+    # small pictures written with the JVM's own image writer
+    jvm = spark.sparkContext._jvm
+    for name, fmt, kind in (("red.jpg", "jpg", 5), ("grey.png", "png", 10)):
+        img = jvm.java.awt.image.BufferedImage(6, 4, kind)
+        for x in range(6):
+            for y in range(4):
+                img.setRGB(x, y, 0xC83214 if kind == 5 else 0x808080)
+        jvm.javax.imageio.ImageIO.write(img, fmt, jvm.java.io.File(str(tmp_path / name)))
+    (tmp_path / "broken.jpg").write_bytes(b"\xff\xd8\xff\xe0 not really a picture")
+    rows = {r["path"].rsplit("/", 1)[-1]: r for r in S.read_pictures(spark, str(tmp_path), 3, 2).collect()}
+    red, grey = rows["red.jpg"], rows["grey.png"]
+    assert red["ok"] and (red["width"], red["height"], red["channels"]) == (6, 4, 3)
+    px = bytes(red["pixels"])
+    assert len(px) == 3 * 2 * 3 and abs(px[0] - 0xC8) < 12 and abs(px[2] - 0x14) < 12
+    assert grey["ok"] and grey["channels"] == 1 and len(set(bytes(grey["pixels"]))) == 1
+    assert not rows["broken.jpg"]["ok"] and rows["broken.jpg"]["pixels"] is None
