@@ -69,7 +69,7 @@ def image_decode_check_job(spark: SparkSession, tables_dir: str, out_dir: str |
     done = spark.read.parquet(path)
     files.write_parquet(done.filter(~F.col("ok")).drop("content"), f"{out_dir}/rejects.parquet")
     pictures = with_pixels(done.filter(F.col("ok")), ["image_id", "file_name", "batch_id"])
-    files.write_parquet(pictures, f"{out_dir}/pictures.parquet")
+    files.write_parquet(pictures, f"{out_dir}/pictures.parquet", files.PIXEL_ROW_GROUP_BYTES)
     return done.drop("content")
 
 
@@ -178,8 +178,11 @@ def image_resize_job(spark: SparkSession, tables_dir: str, width: int = 224, hei
     rows = store.readable(_blobs(spark, tables_dir), None).select(
         "image_id", "batch_id", "content", F.col("content").alias("image_data"))
     resized = with_pixels(rows, ["image_id", "batch_id", "image_data"], width=width, height=height)
-    out = spark.read.parquet(files.write_parquet(resized, f"{out_dir}/resized.parquet"))
-    return out.select("image_id", "batch_id", "width", "height", "channels", "pixels")
+    files.write_parquet(resized, f"{out_dir}/resized.parquet", files.PIXEL_ROW_GROUP_BYTES)
+    # the result is the Arrow-batched stream itself: reading the pixel column
+    # back through the vectorized Parquet reader would buffer thousands of
+    # pictures per batch
+    return resized.select("image_id", "batch_id", "width", "height", "channels", "pixels")
 
 
 def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
@@ -222,7 +225,7 @@ def ingest_images_labels_job(spark: SparkSession, tables_dir: str, out_dir: str
     images, labels, rejects = ingest_images_labels(
         _blobs(spark, tables_dir), _boxes(spark, tables_dir), _classes(spark, tables_dir),
         prev_images, prev_labels)
-    files.write_parquet(images, f"{out_dir}/images")
+    files.write_parquet(images, f"{out_dir}/images", files.PIXEL_ROW_GROUP_BYTES)
     files.write_parquet(labels, f"{out_dir}/labels")
     files.write_parquet(rejects, f"{out_dir}/rejects")
     stored = spark.read.parquet(f"{out_dir}/images")

@@ -87,7 +87,7 @@ def annotate_uploads_job(spark: SparkSession, tables_dir: str, run_id: str = SER
                         .select(*A.FEEDBACK_COLUMNS), f"{out_dir}/feedback.parquet")
     drawn = A.draw_boxes(ups.select("image_id", "received_at", "content"),
                          A.with_overlay(shown), keys=("image_id", "received_at"))
-    files.write_parquet(drawn, f"{out_dir}/drawn.parquet")
+    files.write_parquet(drawn, f"{out_dir}/drawn.parquet", files.PIXEL_ROW_GROUP_BYTES)
     return shown.select("image_id", "received_at", "origin", "label", "confidence",
                         "x1", "y1", "x2", "y2", "caption")
 

@@ -14,24 +14,35 @@ LABEL_CSV_COLUMNS = (("image_id", "ImageID"), ("x_min", "XMin"), ("x_max", "XMax
                      ("y_min", "YMin"), ("y_max", "YMax"), ("label_text", "LabelName_Text"))
 
 
-def write_lines(lines: DataFrame, path: str, column: str = "line") -> str:
+def _one_file(df: DataFrame, single_file: bool) -> DataFrame:
+    """For deliverables that tools read as one file: shuffle the finished
+    rows into a single writer task (the rows above are computed in
+    parallel, unlike with ``coalesce(1)``)."""
+    return df.repartition(1) if single_file else df
+
+
+def write_lines(lines: DataFrame, path: str, column: str = "line", single_file: bool = False
+                ) -> str:
     """Write one text line per row."""
-    lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
+    _one_file(lines.select(F.col(column).alias("value")), single_file) \
+        .write.mode("errorifexists").text(path)
     return path
 
 
-def write_manifest(ids: DataFrame, path: str, split: str = "train", key: str = "image_id") -> str:
+def write_manifest(ids: DataFrame, path: str, split: str = "train", key: str = "image_id",
+                   single_file: bool = True) -> str:
     """Write '<split>/<id>' lines, one per distinct id."""
     lines = ids.select(key).distinct().select(
         F.concat_ws("/", F.lit(split), F.col(key)).alias("line"))
-    return write_lines(lines, path)
+    return write_lines(lines, path, single_file=single_file)
 
 
-def write_labels_csv(labels: DataFrame, path: str,
-                     columns=LABEL_CSV_COLUMNS) -> str:
-    """Write labels under the external column names, with a header row."""
-    (labels.select(*[F.col(src).alias(dst) for src, dst in columns])
-     .write.mode("errorifexists").option("header", True).csv(path))
+def write_labels_csv(labels: DataFrame, path: str, columns=LABEL_CSV_COLUMNS,
+                     single_file: bool = True) -> str:
+    """Write labels under the external column names with a header row, as
+    one CSV file by default (part files in parallel otherwise)."""
+    out = labels.select(*[F.col(src).alias(dst) for src, dst in columns])
+    _one_file(out, single_file).write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
@@ -42,6 +53,14 @@ def write_json_array(record: DataFrame, path: str) -> str:
     return path
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
+# Row-group size for tables holding pixels, so that writers and readers
+# buffer a few megabytes per task instead of the 128 MB default.
+PIXEL_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
+def write_parquet(df: DataFrame, path: str, row_group_bytes: int | None = None) -> str:
+    writer = df.write.mode("errorifexists")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    writer.parquet(path)
     return path

@@ -86,3 +86,20 @@ def test_approx_box_size_quantiles_ranks(spark, odd_dir, duck_odd):
             want = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - want) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_curation_writes_single_files(spark, sf_dir, tmp_path):
+    import os
+    out = str(tmp_path / "cur")
+    labels = C.curate_balanced_sample_job(spark, sf_dir, per_class=100, out_dir=out)
+    csvs = [f for f in os.listdir(f"{out}/labels_csv") if f.endswith(".csv")]
+    assert len(csvs) == 1
+    text = open(f"{out}/labels_csv/{csvs[0]}").read().splitlines()
+    assert text[0] == "ImageID,XMin,XMax,YMin,YMax,LabelName_Text" and len(text) == labels.count() + 1
+    lists = [f for f in os.listdir(f"{out}/manifest") if f.startswith("part-")]
+    lines = open(f"{out}/manifest/{lists[0]}").read().splitlines()
+    assert len(lists) == 1 and all(x.startswith("train/") for x in lines)
+    assert len(lines) == labels.select("image_id").distinct().count()
+    stats = [f for f in os.listdir(f"{out}/stats_json") if f.startswith("part-")]
+    record = open(f"{out}/stats_json/{stats[0]}").read()
+    assert record.startswith('[{"total_images":') and "class_distribution" in record
