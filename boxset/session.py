@@ -19,7 +19,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE stays on so that shuffle partitions coalesce and skewed join
-    partitions are split at run time. The UI is off: jobs are batch runs.
+    partitions are split at run time. Arrow batches to Python are capped at
+    256 rows, because rows carrying picture bytes are large. The UI is off:
+    jobs are batch runs.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -29,6 +31,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # rows per Arrow batch sent to Python: picture bytes make rows large
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
