@@ -3,9 +3,8 @@ readers (no network or video decoder is needed)."""
 
 from __future__ import annotations
 
-import os
-import zlib
 import struct
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from boxset.operators import crawl as K
 from boxset.operators import media
 from boxset.plans import crawl as P
 
-from compare import assert_same, normalise, spark_rows
+from compare import assert_same
 
 
 def png(width, height, rgb=(10, 20, 30)):

@@ -8,7 +8,6 @@ import datetime
 import numpy as np
 import pytest
 
-from boxset.functions import imaging
 from boxset.operators.annotate import ForegroundDetector, _draw
 from boxset.plans import curation as C
 from boxset.plans import serving as S
