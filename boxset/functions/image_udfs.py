@@ -93,3 +93,44 @@ def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(schema)
+
+
+JPEG_START = bytearray(b"\xff\xd8\xff")
+
+
+def is_jpeg(content: str = "content") -> Column:
+    return F.substring(F.col(content), 1, 3) == F.lit(JPEG_START)
+
+
+def with_pixels_any(df: DataFrame, keep: Sequence[str], staging_dir: str,
+                    content: str = "content", width: int | None = None,
+                    height: int | None = None) -> DataFrame:
+    """``with_pixels`` for PNG and JPEG content.
+
+    PNG rows are decoded in Python; JPEG rows, which need a codec, are
+    written once per distinct content as ``<sha256>.jpg`` under
+    ``staging_dir`` (a new folder on shared storage) and decoded by Spark's
+    ``image`` source on the JVM, then joined back by digest. The JPEG files
+    are written eagerly, because the image source lists its folder when the
+    plan is built."""
+    from boxset.sinks.named_files import write_named_files
+    from boxset.sources.files import read_pictures
+
+    keep = list(keep)
+    spark = df.sparkSession
+    png = with_pixels(df.filter(~is_jpeg(content)), keep, content, width, height)
+    jpeg = df.filter(is_jpeg(content)).withColumn("_digest", F.sha2(F.col(content), 256))
+    files = (jpeg.select("_digest", content).dropDuplicates(["_digest"])
+             .select(F.concat("_digest", F.lit(".jpg")).alias("path"), F.col(content).alias("data")))
+    written = write_named_files(files, staging_dir).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    if not written:
+        return png
+    pictures = read_pictures(spark, staging_dir, width, height, recursive=False).select(
+        F.regexp_extract("path", r"([0-9a-f]{64})[.]jpg$", 1).alias("_digest"),
+        F.when(F.col("ok"), F.lit(width) if width and height else F.col("width"))
+        .cast("int").alias("width"),
+        F.when(F.col("ok"), F.lit(height) if width and height else F.col("height"))
+        .cast("int").alias("height"),
+        F.when(F.col("ok"), F.lit(3)).alias("channels"), "pixels")
+    decoded = jpeg.select(*keep, "_digest").join(pictures, "_digest", "left").drop("_digest")
+    return png.unionByName(decoded.select(*png.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxset.functions.columns import sha256_hex
-from boxset.functions.image_udfs import with_pixels
+from boxset.functions.image_udfs import with_pixels, with_pixels_any
 from boxset.operators import store
 from boxset.operators.labels import CORNERS, target_boxes, to_pixels
 from boxset.session import new_output_dir, read_table
@@ -177,7 +177,8 @@ def image_resize_job(spark: SparkSession, tables_dir: str, width: int = 224, hei
     out_dir = out_dir or new_output_dir(spark, "image_resize")
     rows = store.readable(_blobs(spark, tables_dir), None).select(
         "image_id", "batch_id", "content", F.col("content").alias("image_data"))
-    resized = with_pixels(rows, ["image_id", "batch_id", "image_data"], width=width, height=height)
+    resized = with_pixels_any(rows, ["image_id", "batch_id", "image_data"], f"{out_dir}/jpeg",
+                              width=width, height=height)
     files.write_parquet(resized, f"{out_dir}/resized.parquet", files.PIXEL_ROW_GROUP_BYTES)
     # the result is the Arrow-batched stream itself: reading the pixel column
     # back through the vectorized Parquet reader would buffer thousands of
@@ -188,7 +189,7 @@ def image_resize_job(spark: SparkSession, tables_dir: str, width: int = 224, hei
 def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
                          previous_images: DataFrame | None = None,
                          previous_labels: DataFrame | None = None,
-                         size: tuple[int, int] = (224, 224)):
+                         size: tuple[int, int] = (224, 224), staging_dir: str | None = None):
     """Next versions of the image store and the label table, plus rejects.
 
     Images: per image_id the readable bulk row with the latest received_at,
@@ -206,9 +207,12 @@ def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
                                       F.col("image_data").alias("content")).unionByName(
             winners.select("image_id", "received_at", "batch_id", "content"))
         winners = store.latest_per_image(both, extra=(), partitions=parts)
-    images = with_pixels(winners.withColumn("image_data", F.col("content")),
-                         ["image_id", "received_at", "batch_id", "image_data"],
-                         width=size[0], height=size[1])
+    keep = ["image_id", "received_at", "batch_id", "image_data"]
+    source = winners.withColumn("image_data", F.col("content"))
+    if staging_dir:
+        images = with_pixels_any(source, keep, staging_dir, width=size[0], height=size[1])
+    else:
+        images = with_pixels(source, keep, width=size[0], height=size[1])
     images = images.withColumn("content_sha256", sha256_hex("image_data"))
     batch = store.stored_label_batch(boxes, classes, winners.select("image_id"))
     labels = store.append_labels(previous_labels, batch, replace=True)
@@ -224,7 +228,7 @@ def ingest_images_labels_job(spark: SparkSession, tables_dir: str, out_dir: str
     prev_labels = spark.read.parquet(f"{previous_dir}/labels") if previous_dir else None
     images, labels, rejects = ingest_images_labels(
         _blobs(spark, tables_dir), _boxes(spark, tables_dir), _classes(spark, tables_dir),
-        prev_images, prev_labels)
+        prev_images, prev_labels, staging_dir=f"{out_dir}/jpeg")
     files.write_parquet(images, f"{out_dir}/images", files.PIXEL_ROW_GROUP_BYTES)
     files.write_parquet(labels, f"{out_dir}/labels")
     files.write_parquet(rejects, f"{out_dir}/rejects")

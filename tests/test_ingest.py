@@ -133,3 +133,31 @@ def test_ingest_rerun_changes_nothing(spark, sf_dir, tmp_path):
     assert normalise(spark_rows(one)) == normalise(spark_rows(two))
     images = spark.read.parquet(f"{second_dir}/images")
     assert images.filter(F.length("pixels") != 224 * 224 * 3).count() == 0
+
+
+def test_resize_decodes_jpeg_content_through_the_image_source(spark, tmp_path):
+    import datetime
+    import os
+
+    # a small JPEG written with the JVM's own image writer
+    jvm = spark.sparkContext._jvm
+    img = jvm.java.awt.image.BufferedImage(8, 6, 5)
+    for x in range(8):
+        for y in range(6):
+            img.setRGB(x, y, 0x1E64C8)
+    jvm.javax.imageio.ImageIO.write(img, "jpg", jvm.java.io.File(str(tmp_path / "pic.jpg")))
+    jpeg = (tmp_path / "pic.jpg").read_bytes()
+    tables = tmp_path / "tables"
+    rows = [("j1", "j1.jpg", "bulk", 1, datetime.datetime(2025, 1, 1), jpeg),
+            ("j2", "j2.jpg", "upload", 2, datetime.datetime(2025, 1, 2), jpeg),
+            ("e", "e.jpg", "bulk", 1, datetime.datetime(2025, 1, 1), b"")]
+    spark.createDataFrame(rows, "image_id string, file_name string, source string, batch_id long, "
+                                "received_at timestamp, content binary") \
+        .write.parquet(str(tables / "image_blobs.parquet"))
+    got = {r["image_id"]: r for r in I.image_resize_job(spark, str(tables), 16, 12).collect()}
+    assert set(got) == {"j1", "j2"}
+    for r in got.values():
+        px = bytes(r["pixels"])
+        assert (r["width"], r["height"], r["channels"], len(px)) == (16, 12, 3, 16 * 12 * 3)
+        assert abs(px[0] - 0x1E) < 12 and abs(px[1] - 0x64) < 12 and abs(px[2] - 0xC8) < 12
+    assert os.path.isdir(tables)
