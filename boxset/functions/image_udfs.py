@@ -47,10 +47,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Give per-picture Python work at least one task per core: inputs read
     from fewer splits than the cluster's parallelism (a small table in one
     file) are spread round-robin; large inputs are left as they are."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        return df
+    return df.repartition(parallelism) if partitions < parallelism else df
 
 
 def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",

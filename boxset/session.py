@@ -45,7 +45,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, read from the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
