@@ -62,6 +62,15 @@ def test_frame_extract_leaves_gaps(spark, sf_dir):
         assert (r["frame"] is not None) == r["ok"]
 
 
+def test_frame_read_summary(spark, sf_dir):
+    frames = P.frame_extract_job(spark, sf_dir, reader_factory=StubReader)
+    videos = spark.read.parquet(f"{sf_dir}/video_files.parquet").select("video_id", "search_query")
+    summary = K.job_summary(frames.join(videos, "video_id"), "search_query").collect()
+    rows = frames.collect()
+    assert sum(r["attempted"] for r in summary) == len(rows)
+    assert sum(r["succeeded"] for r in summary) == sum(r["ok"] for r in rows)
+
+
 def test_frame_plan_hand_cases(spark):
     videos = spark.createDataFrame(
         [(1, "source1.mp4", 5, "q"), (2, "source2.mp4", 6, "q"), (3, "source3.mp4", 7, "q"),
