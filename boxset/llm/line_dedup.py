@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.llm.rows import settled
 from boxset.session import read_table
 
 WITH_TEXT = r"[^\x20\x09-\x0D]"
@@ -56,10 +57,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     df = df.withColumn("_kept", F.array_except(
         F.sequence(F.lit(0), F.size("_lines") - 1),
         F.coalesce("removed", F.array().cast("array<int>"))))
-    return df.select(
+    return settled(df.select(
         "doc", F.size("_lines").alias("n_lines"),
         (F.size("_lines") - F.size("_kept")).alias("n_removed"),
-        F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n").alias("clean_text"))
+        F.array_join(F.transform("_kept", lambda i: F.get("_lines", i)), "\n").alias("clean_text")))
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

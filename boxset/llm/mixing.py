@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.llm.rows import settled
 from boxset.session import read_table, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,7 +71,10 @@ def _membership(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``n_tokens`` and ``p``, the probabilities of the domains, for ``_text``."""
     scored = model.setProbabilityCol("_p").setPredictionCol("").setRawPredictionCol("").transform(
         _features(df))
-    return scored.withColumns({"p": vector_to_array("_p"), "n_tokens": F.size("_words").cast("long")})
+    # the model knows only domains up to the last one it saw
+    missing = F.array_repeat(F.lit(0.0), len(DOMAINS))
+    return scored.withColumns({"p": F.slice(F.concat(vector_to_array("_p"), missing), 1, len(DOMAINS)),
+                               "n_tokens": F.size("_words").cast("long")})
 
 
 @dataclass(frozen=True)
@@ -150,9 +154,10 @@ def mix_documents(docs: DataFrame, labels: DataFrame, weights: Mapping[str, floa
     model = fit_domains(docs, labels, key, text)
     members = stage(_membership(df, model).select("n_tokens", "p"), "domain-members")
     rates = fit_rates(members, weights, total)
-    out = _membership(df, model).withColumn("rate", rates.of(F.col("p")))
-    return out.select("doc", "n_tokens", "p", "rate", copies(F.col("rate"), F.col("_id"), snap)
-                      .alias("copies"))
+    out = settled(_membership(df, model).select("doc", "_id", "n_tokens", "p"))
+    out = out.withColumn("rate", rates.of(F.col("p")))
+    return settled(out.select("doc", "n_tokens", "p", "rate",
+                              copies(F.col("rate"), F.col("_id"), snap).alias("copies")))
 
 
 def corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,21 +95,20 @@ def _gram_sets(batches, n: int) -> Iterator[pa.RecordBatch]:
                                   ["rep", "grams"])
 
 
-def link_block(sets: list[np.ndarray], bands: np.ndarray, band: int, side: np.ndarray,
+def link_block(sets: list[np.ndarray], bands: np.ndarray, band: int, side: np.ndarray | None,
                threshold: float) -> np.ndarray:
     """Matrix of the similar pairs whose first common band is ``band``.
 
-    ``side`` tells the two blocks apart; pairs within one count if all are in it."""
+    With ``side``, which tells two blocks apart, only pairs across them count."""
     sizes = np.array([len(x) for x in sets])
     starts = np.cumsum(sizes) - sizes
     _, number = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(number.max() + 1, np.int32)
     linked = np.zeros((len(sets), len(sets)), bool)
-    two = side.min() != side.max()
     for i in range(len(sets) - 1):
         own = number[starts[i] : starts[i] + sizes[i]]
         later = np.arange(i + 1, len(sets))
-        if two:
+        if side is not None:
             later = later[side[later] != side[i]]
         later = later[np.minimum(sizes[later], sizes[i]) >= threshold * np.maximum(sizes[later], sizes[i])]
         equal = bands[later] == bands[i]
@@ -150,8 +149,9 @@ def _verify(batches, threshold: float) -> Iterator[pa.RecordBatch]:
         rows.sort(key=lambda r: r[2])
         sets = [np.frombuffer(r[5], np.uint64) for r in rows]
         copies = np.array([r[3] for r in rows])
-        linked = link_block(sets, np.array([r[4] for r in rows]), rows[0][0][0],
-                            np.array([r[1] for r in rows]), threshold)
+        band, _, low, high = rows[0][0]
+        side = np.array([r[1] for r in rows]) if low != high else None
+        linked = link_block(sets, np.array([r[4] for r in rows]), band, side, threshold)
         root = _group_roots(linked)
         for i in np.flatnonzero(linked.any(1)):
             out.append((rows[i][2], int(linked[i].sum()), int(copies[linked[i]].sum()), rows[root[i]][2]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.llm.rows import settled
 from boxset.session import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -96,7 +97,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
     failed = (n_words < min_words) | (F.col("_repeat") * F.lit(100) > n_words * 50)
     lost = 1 - _removed(F.col("_clean"), SPACE) / F.greatest(F.col("_chars"), F.lit(1))
     df = df.withColumn("_chars", _removed(F.col("_text"), SPACE)).withColumn("_lost", lost)
-    return df.select("doc", F.struct(
+    return settled(df.select("doc", F.struct(
         n_words.alias("n_words"),
         F.col("_chars").cast("long").alias("word_chars"),
         F.regexp_count("_text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -106,7 +107,7 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
         failed.alias("base_failed"),
         F.col("_lost").alias("lost"),
         (~failed & (F.col("_lost") <= max_lost)).alias("kept"),
-        F.col("_clean").alias("clean_text")).alias("quality"))
+        F.col("_clean").alias("clean_text")).alias("quality")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
