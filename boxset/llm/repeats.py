@@ -29,9 +29,11 @@ BLOCK_BYTES = 4 << 20
 
 
 def anchor_stretches(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Anchor, row, first start within the row and number of starts of each stretch."""
+    """Anchor, row, first start within the row and number of starts of each stretch.
+
+    Also whether the anchor stands in the stretch twice: then it may repeat itself."""
     k = min(ANCHOR_BYTES, size)
-    least = mix(rolling_hashes(data, k)) if len(data) >= size else np.zeros(0, np.uint64)
+    hashes = least = mix(rolling_hashes(data, k)) if len(data) >= size else np.zeros(0, np.uint64)
     span, width = 1, size - k + 1
     n = len(data) - size + 1
     while 2 * span <= width:
@@ -44,29 +46,29 @@ def anchor_stretches(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.
     start = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
     anchor = least[rows[row] + start]
     new = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])][: len(row)])
-    length = np.diff(np.r_[new, len(row)])
-    pieces = -(-length // MAX_STARTS)  # long stretches are periodic; short ones keep suffixes short
-    at = np.repeat(new, pieces) + MAX_STARTS * (np.arange(pieces.sum()) - np.repeat(
-        np.cumsum(pieces) - pieces, pieces))
-    count = np.minimum(MAX_STARTS, np.repeat(new + length, pieces) - at)
-    return anchor[at], row[at], start[at], count
+    anchor, count = anchor[new], np.diff(np.r_[new, len(row)])
+    at, met = rows[row[new]] + start[new], np.zeros(len(new), np.int64)
+    hashes = np.r_[hashes, np.zeros(2 * width, np.uint64)]
+    for i in range(2 * width - 1):
+        met += (hashes[at + i] == anchor) & (i < count + width - 1)
+    return anchor, row[new], start[new], count, met > 1
 
 
 def _find_anchors(batches, size: int) -> Iterator[pa.RecordBatch]:
     """Stretches by anchor. Of an anchor met again here, all but one row are dealt out evenly."""
     for batch in batches:
         for first, part in slices(batch.column(1), 2 << 20):
-            anchor, row, start, count = anchor_stretches(*text_bytes(part), size)
+            anchor, row, start, count, twice = anchor_stretches(*text_bytes(part), size)
             _, once, back, times = np.unique(anchor, return_index=True, return_inverse=True,
                                              return_counts=True)
-            sure = times[back] > 1
-            extra = sure.copy()
+            extra = times[back] > 1
+            sure = extra | twice
             extra[once] = False
             deal = np.where(extra, mix(anchor + np.arange(len(anchor), dtype=np.uint64)), anchor)
             yield pa.record_batch(
                 [pa.array(deal.view(np.int64)), pa.array(anchor.view(np.int64)),
                  batch.column(0).slice(first, len(part)).take(pa.array(row)),
-                 pa.array((start * 128 + count) * 2 + sure)], ["deal", "anchor", "doc_id", "place"])
+                 pa.array(start << 32 | count << 1 | sure)], ["deal", "anchor", "doc_id", "place"])
 
 
 def _keep_repeated(batches) -> Iterator[pa.RecordBatch]:
@@ -92,11 +94,15 @@ def _keep_repeated(batches) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_stretches(batches, size: int) -> Iterator[pa.RecordBatch]:
-    """The text of repeated stretches. Of equal ones met here only the first keeps its text."""
-    names = ["anchor", "doc_id", "start", "count", "text"]
+    """The text of repeated stretches.
+
+    Of equal ones met here only the first keeps its text; the others are known
+    to be repeats and come as merged ranges without text. Stretches with many
+    starts are periodic; they are cut so that their suffixes stay short."""
+    names = ["anchor", "doc_id", "start", "end", "text"]
     for batch in batches:
-        seen: dict[bytes, int] = {}
-        rows: list[list] = []
+        seen: set[bytes] = set()
+        rows: list[tuple] = []
         held = 0
         docs, texts, places = batch.columns
         data, bounds = text_bytes(texts)
@@ -106,17 +112,27 @@ def _cut_stretches(batches, size: int) -> Iterator[pa.RecordBatch]:
             doc, view = docs[i].as_py(), memoryview(data[bounds[i] : bounds[i + 1]])
             own = slice(ends[i - 1] if i else 0, ends[i])
             order = np.argsort(places[own])
+            begin = stop = 0  # of the known repeat at hand
             for place, anchor in zip(places[own][order].tolist(), anchors[own][order].tolist()):
-                start, count = place >> 8, place >> 1 & 127
-                piece = bytes(view[start : start + count + size - 1])
-                if seen.setdefault(piece, len(rows)) == len(rows) or held > (16 << 20):
-                    rows.append([anchor, doc, start, count, piece])
-                    held += len(piece)
-                else:
-                    rows.append([hash((doc, start)), doc, start, count, None])
-            if len(rows) > 50_000:
+                start, last = place >> 32, (place >> 32) + (place >> 1 & 0x7FFFFFFF)
+                for at in range(start, last, MAX_STARTS):
+                    end = min(at + MAX_STARTS, last) + size - 1
+                    piece = bytes(view[at:end])
+                    if piece not in seen:
+                        seen.add(piece)
+                        rows.append((anchor, doc, at, end, piece))
+                        held += len(piece)
+                    elif begin < stop and at <= stop:
+                        stop = end
+                    else:
+                        if begin < stop:
+                            rows.append((hash((doc, begin)), doc, begin, stop, None))
+                        begin, stop = at, end
+            if begin < stop:
+                rows.append((hash((doc, begin)), doc, begin, stop, None))
+            if held > 16 << 20:
                 yield _record(rows, names)
-                rows, seen, held = [], {}, 0
+                rows, seen, held = [], set(), 0
         if rows:
             yield _record(rows, names)
 
@@ -230,7 +246,7 @@ def _remove_repeats(batches, size: int) -> Iterator[pa.RecordBatch]:
         rows = [rows[i] for i in place]
         data = np.frombuffer(b"".join(r[4] for r in rows), np.uint8)
         offsets = np.r_[0, np.cumsum([len(r[4]) for r in rows])]
-        count = np.array([r[3] for r in rows])
+        count = np.array([r[3] - r[2] - size + 1 for r in rows])
         covered = later_occurrences(data, offsets, count, size)
         ends = np.cumsum(count)
         hits = np.flatnonzero(covered)
@@ -247,7 +263,7 @@ def _remove_repeats(batches, size: int) -> Iterator[pa.RecordBatch]:
         known = []
         for row in zip(*(x.to_pylist() for x in batch.columns), strict=True):
             if row[4] is None:
-                known.append((row[1], row[2], row[2] + row[3] + size - 1))
+                known.append(row[1:4])
                 continue
             if size_held > limit:
                 out, fresh = solve(held)
@@ -300,24 +316,38 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(
+    by_id = texts.where("doc_id IS NOT NULL").repartition(parts, "doc_id")
+    copies = _copies(texts.where("doc_id IS NOT NULL"), min_bytes)
+    anchors = by_id.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").mapInArrow(
         lambda b: _find_anchors(b, min_bytes), "deal long, anchor long, doc_id long, place long")
     repeated = (anchors.repartition(parts, "deal").sortWithinPartitions("deal", "anchor")
                 .mapInArrow(_keep_repeated, "anchor long, doc_id long, place long"))
     places = repeated.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("places"))
-    by_id = texts.repartition(parts, "doc_id")
     stretches = by_id.join(places.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "places")
     stretches = stretches.mapInArrow(lambda b: _cut_stretches(b, min_bytes),
-                                     "anchor long, doc_id long, start long, count long, text binary")
+                                     "anchor long, doc_id long, start long, end long, text binary")
     ranges = (stretches.repartition(parts, "anchor").sortWithinPartitions("anchor")
               .mapInArrow(lambda b: _remove_repeats(b, min_bytes), "doc_id long, start long, end long"))
-    ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return by_id.join(ranges.hint("shuffle_hash"), "doc_id", "left").select(
-        "doc_id", "text", "ranges").mapInArrow(
+    ranges = (ranges.unionByName(copies).groupBy("doc_id")
+              .agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    found = by_id.join(ranges.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "ranges")
+    unnamed = texts.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).alias("ranges"))
+    return found.unionByName(unnamed).mapInArrow(
         _kept_text, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                     "spans array<array<long>>")
 
 
+def _copies(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """Whole texts that an earlier document holds, as ranges; the search can leave them out."""
+    same = ["length", "h1", "h2"]
+    keyed = texts.select("doc_id", F.octet_length("text").alias("length"), F.xxhash64("text").alias("h1"),
+                         F.xxhash64(F.lit(1), "text").alias("h2")).where(F.col("length") >= min_bytes)
+    first = (keyed.groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+             .where("first < last").drop("last"))
+    return keyed.join(first, same).where("doc_id > first").select(
+        "doc_id", F.lit(0).cast("long").alias("start"), F.col("length").cast("long").alias("end"))
+
+
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document of the corpus keeps once repeated strings are removed."""
     return remove_repeats(read_table(spark, tables_dir, "documents")).drop("spans")

@@ -73,7 +73,7 @@ def test_quality_verdict_removes_lines_first(spark):
     good = "\n".join(" ".join(f"w{rng.randrange(900)}" for _ in range(12)) + "." for _ in range(8))
     menu = "Home | News | Sport | Weather | Contact | About us."
     shout = "BUY!! NOW!! CHEAP!! BOOTS!! FOR!! ALL!!"
-    texts = [good, f"{good}\n{menu}", "\n".join(f"{i} {menu} b{i} {shout} c{i}" for i in range(20))]
+    texts = [good, f"{good}\n{menu}", f"{menu}\n{shout}\n" * 9]
     rows = {r["doc"]["doc_id"]: r["quality"]
             for r in quality.clean_lines(frame(spark, texts)).where("quality.n_words > 0").collect()}
     assert rows[0]["kept"] and rows[0]["clean_text"] == good
