@@ -315,10 +315,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     count as one document.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(f"`{key}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    texts = docs.select(F.col(f"`{key}`"), F.col(f"`{text}`"))
+    if texts.dtypes != [("doc_id", "bigint"), ("text", "string")]:
+        texts = texts.toDF("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    # all three joins below read the texts from one and the same exchange
     by_id = texts.where("doc_id IS NOT NULL").repartition(parts, "doc_id")
     copies = _copies(texts.where("doc_id IS NOT NULL"), min_bytes)
-    anchors = by_id.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").mapInArrow(
+    others = by_id.join(copies.hint("shuffle_hash"), "doc_id", "left").where("end IS NULL")
+    anchors = others.select("doc_id", "text").mapInArrow(
         lambda b: _find_anchors(b, min_bytes), "deal long, anchor long, doc_id long, place long")
     repeated = (anchors.repartition(parts, "deal").sortWithinPartitions("deal", "anchor")
                 .mapInArrow(_keep_repeated, "anchor long, doc_id long, place long"))
