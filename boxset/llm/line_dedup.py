@@ -30,7 +30,8 @@ def _windows(docs: DataFrame) -> DataFrame:
             F.xxhash64(*lines(i, lambda a: F.trim(F.get("line", a)))).alias("h1"),
             F.xxhash64(F.lit(1), *lines(i, lambda a: F.trim(F.get("line", a)))).alias("h2"),
             F.array(*lines(i, lambda a: a)).alias("covers"))))
-    return df.select("_id", F.explode("window").alias("w")).select("_id", "w.*")
+    # explode() would add a filter that repeats the window expression for every element
+    return df.select("_id", F.explode_outer("window").alias("w")).select("_id", "w.*")
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
