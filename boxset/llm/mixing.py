@@ -27,7 +27,7 @@ from boxset.session import read_table, stage
 WORD = r"[^\x20\x09-\x0D]+"
 DOMAINS = ("clean", "toxic", "junk")
 #: Signs whose share of the text tells menus, shouting and symbol noise from prose.
-SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"\p{Lu}", r"[.]")
+SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"[A-Z]")
 MAX_LABELLED = 20_000
 _HASHED = 1 << 15
 
@@ -133,31 +133,27 @@ def copies(rate: Column, key: Column, snap: float = 0.0) -> Column:
         F.floor(rate + chance)).cast("long")
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float],
-                  key: str = "doc_id", text: str = "text", total: float | None = None,
-                  snap: float = 0.0) -> DataFrame:
-    """Give every document the rate at which the target mixture uses it.
+def document_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float],
+                   key: str = "doc_id", text: str = "text", total: float | None = None,
+                   snap: float = 0.0) -> DataFrame:
+    """The rate at which the target mixture uses each document.
 
-    Returns ``doc`` (the input row), ``n_tokens``, ``p`` (probabilities in the
-    order of ``DOMAINS``), ``rate`` and ``copies``. Null text counts as empty;
-    such documents have no tokens. Without usable labels of two domains every
+    Returns ``doc_id``, ``n_tokens``, ``p`` (probabilities in the order of
+    ``DOMAINS``), ``rate`` and ``copies``. Null text counts as empty; such
+    documents have no tokens. Without usable labels of two domains every
     document keeps the rate 1. Repeated rows get equal rates and copies.
     """
     usable = labels.where("domain IS NOT NULL").select("domain").distinct().count() > 1
-    df = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                     F.col(f"`{key}`").alias("_id"),
+    df = docs.select(F.col(f"`{key}`").alias("doc_id"),
                      F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text"))
     if not usable:
-        return df.select("doc", F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_tokens"),
+        return df.select("doc_id", F.regexp_count("_text", F.lit(WORD)).cast("long").alias("n_tokens"),
                          F.lit(None).cast("array<double>").alias("p"), F.lit(1.0).alias("rate"),
                          F.lit(1).cast("long").alias("copies"))
-    model = fit_domains(docs, labels, key, text)
-    members = stage(_membership(df, model).select("n_tokens", "p"), "domain-members")
-    rates = fit_rates(members, weights, total)
-    out = settled(_membership(df, model).select("doc", "_id", "n_tokens", "p"))
-    out = out.withColumn("rate", rates.of(F.col("p")))
-    return settled(out.select("doc", "n_tokens", "p", "rate",
-                              copies(F.col("rate"), F.col("_id"), snap).alias("copies")))
+    members = stage(_membership(df, fit_domains(docs, labels, key, text))
+                    .select("doc_id", "n_tokens", "p"), "domain-members")
+    rated = members.withColumn("rate", fit_rates(members, weights, total).of(F.col("p")))
+    return settled(rated.withColumn("copies", copies(F.col("rate"), F.col("doc_id"), snap)))
 
 
 def corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,9 +164,7 @@ def corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates of all documents for a mixture of 95 % clean, 4 % toxic and 1 % junk text."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    mixed = mix_documents(docs, corpus_labels(spark, tables_dir),
-                          {"clean": 0.95, "toxic": 0.04, "junk": 0.01})
-    return mixed.select("doc.doc_id", "doc.source", "n_tokens",
-                        *[F.col("p")[i].alias(f"p_{x}") for i, x in enumerate(DOMAINS)],
-                        "rate", "copies")
+    rated = document_rates(read_table(spark, tables_dir, "documents"), corpus_labels(spark, tables_dir),
+                           {"clean": 0.95, "toxic": 0.04, "junk": 0.01})
+    return rated.select("doc_id", "n_tokens", *[F.get("p", F.lit(i)).alias(f"p_{x}")
+                                                for i, x in enumerate(DOMAINS)], "rate", "copies")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxset.llm.line_dedup import drop_repeated_lines
-from boxset.llm.mixing import corpus_labels, mix_documents
+from boxset.llm.mixing import corpus_labels, document_rates
 from boxset.llm.ngram_join import join_similar
 from boxset.llm.packing import pack_documents
 from boxset.llm.quality import clean_lines
@@ -45,8 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep clean text at its full rate and no toxic or junk text."""
-    mixed = mix_documents(docs, corpus_labels(spark, tables_dir), {"clean": 1.0}, snap=0.5)
-    return mixed.where("copies > 0").select("doc.*")
+    rates = document_rates(docs, corpus_labels(spark, tables_dir), {"clean": 1.0}, snap=0.5)
+    return docs.join(rates.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
