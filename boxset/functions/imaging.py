@@ -210,11 +210,10 @@ def inspect_jpeg(data: bytes):
             if frame is None:
                 raise Corrupt("scan before frame")
             scanned = True
-            while pos + 1 < n:
-                if data[pos] == 0xFF and data[pos + 1] != 0 and not 0xD0 <= data[pos + 1] <= 0xD7:
-                    break
-                pos += 1
-            else:
+            pos = data.find(b"\xff", pos)
+            while 0 <= pos < n - 1 and (data[pos + 1] == 0 or 0xD0 <= data[pos + 1] <= 0xD7):
+                pos = data.find(b"\xff", pos + 2)
+            if not 0 <= pos < n - 1:
                 break
     raise Corrupt("truncated")
 

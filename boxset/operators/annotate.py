@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxset.functions import imaging
+from boxset.functions.image_udfs import with_pixels_any
 from boxset.functions.vocab import DEFAULT_COLOUR, OVERLAY_COLOURS
 from boxset.operators.labels import CORNERS, class_id_of, to_pixels
+from boxset.session import new_output_dir
 
 FEEDBACK_COLUMNS = (
     "id", "image_id", "source", "label_name", "confidence", "x_min", "x_max", "y_min", "y_max",
@@ -142,6 +143,19 @@ def _draw(rgb: np.ndarray, boxes) -> np.ndarray:
     return out
 
 
+def _decoded(images: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys, size and RGB pixels of PNG and JPEG pictures."""
+    folder = new_output_dir(images.sparkSession, "decoded-pictures")
+    return with_pixels_any(images.select(*keys, "content"), keys, folder).select(
+        *keys, "width", "height", "pixels")
+
+
+def _arrays(rows: dict[str, list]) -> list[np.ndarray | None]:
+    """The pictures of one batch as height x width x 3 arrays; None if unreadable."""
+    return [None if p is None else np.frombuffer(p, np.uint8).reshape(h, w, 3)
+            for w, h, p in zip(rows["width"], rows["height"], rows["pixels"])]
+
+
 def draw_boxes(images: DataFrame, boxes: DataFrame, keys: Sequence[str] = ("image_id",)
                ) -> DataFrame:
     """Draw each image's boxes onto its decoded pixels.
@@ -153,7 +167,7 @@ def draw_boxes(images: DataFrame, boxes: DataFrame, keys: Sequence[str] = ("imag
     keys = list(keys)
     per_image = boxes.groupBy(*keys).agg(F.collect_list(F.struct(
         "x1", "y1", "x2", "y2", "red", "green", "blue", "caption")).alias("boxes"))
-    rows = images.select(*keys, "content").join(per_image, keys, "left")
+    rows = _decoded(images, keys).join(per_image, keys, "left")
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + [
         T.StructField("width", T.IntegerType()), T.StructField("height", T.IntegerType()),
@@ -166,8 +180,7 @@ def draw_boxes(images: DataFrame, boxes: DataFrame, keys: Sequence[str] = ("imag
             d = batch.to_pydict()
             cols = {k: d[k] for k in keys}
             ws, hs, ns, px = [], [], [], []
-            for content, bx in zip(d["content"], d["boxes"]):
-                rgb = imaging.decode_rgb(content)
+            for rgb, bx in zip(_arrays(d), d["boxes"]):
                 if rgb is None:
                     ws.append(None), hs.append(None), ns.append(len(bx or [])), px.append(None)
                     continue
@@ -231,8 +244,7 @@ def detect(images: DataFrame, detector_factory: Callable[[], Detector] = Foregro
         for batch in batches:
             d = batch.to_pydict()
             ids, pics = [], []
-            for image_id, content in zip(d["image_id"], d["content"]):
-                rgb = imaging.decode_rgb(content)
+            for image_id, rgb in zip(d["image_id"], _arrays(d)):
                 if rgb is not None:
                     ids.append(image_id)
                     pics.append(rgb)
@@ -245,4 +257,4 @@ def detect(images: DataFrame, detector_factory: Callable[[], Detector] = Foregro
                             rows[k].append(v)
                 yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
-    return images.select("image_id", "content").mapInArrow(run, DETECTION_SCHEMA)
+    return _decoded(images, ["image_id"]).mapInArrow(run, DETECTION_SCHEMA)

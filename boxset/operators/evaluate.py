@@ -419,6 +419,12 @@ def confusion_matrix(dets: DataFrame, truth: DataFrame, runs: DataFrame, iou_min
             .select("run_id", "true_class", "predicted_class", F.col("pairs").cast("bigint")))
 
 
+def normalized_confusion(counts: DataFrame) -> DataFrame:
+    """Add each count's share of all pairs of its run and true class."""
+    of_class = Window.partitionBy("run_id", "true_class")
+    return counts.withColumn("share", F.col("pairs") / F.sum("pairs").over(of_class))
+
+
 # --------------------------------------------------------------------------
 # non-maximum suppression
 

@@ -29,7 +29,12 @@ Fetcher = Callable[[str, float], tuple]
 
 
 def url_fetcher(url: str, timeout: float) -> tuple:
-    """(ok, status, content type, bytes, error) of one GET request."""
+    """(ok, status, content type, bytes, error) of one GET request.
+
+    Other schemes than http and https fail: an address from a search response
+    must not read files of the worker."""
+    if not url.lower().startswith(("http://", "https://")):
+        return False, None, None, None, "unsupported address"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             data = resp.read()

@@ -180,3 +180,42 @@ def approx_box_size_quantiles(boxes: DataFrame, classes: DataFrame,
                       *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
+
+
+def area_outliers(boxes: DataFrame, k: float = 3.0) -> DataFrame:
+    """Boxes whose area lies far outside the usual range of their class.
+
+    The range spans from the first to the third quartile, widened on either
+    side by the ratio of the two to the power ``k``. Boxes without a positive,
+    finite width, height and area are degenerate and do not count for the
+    quartiles. These are exact: counts per fine bin of areas find the bin that
+    holds each quartile, and only that bin's boxes are ranked."""
+    def sound(x):
+        return (x > 0) & (x < float("inf"))
+
+    width, height = F.col("x_max") - F.col("x_min"), F.col("y_max") - F.col("y_min")
+    rows = boxes.select("image_id", "label_id", "x_min", "x_max", "y_min", "y_max").distinct()
+    rows = rows.withColumn("area", width * height)
+    rows = rows.withColumn("sound", F.coalesce(sound(width) & sound(height) & sound(F.col("area")),
+                                               F.lit(False)))
+    binned = rows.where("sound").select("label_id", "area", F.floor(F.log2("area") * 256).alias("bin"))
+    by_class = Window.partitionBy("label_id")
+    bins = (binned.groupBy("label_id", "bin").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("upto", F.sum("n").over(by_class.orderBy("bin")))
+            .withColumn("total", F.sum("n").over(by_class)))
+    wanted = bins.select("label_id", "bin", "n", "upto", F.explode(F.array(*[
+        F.struct(F.lit(q).alias("quartile"), F.ceil(F.col("total") * q / 4).alias("rank"))
+        for q in (1, 3)])).alias("w")).select("label_id", "bin", "w.quartile", (
+            F.col("w.rank") - F.col("upto") + F.col("n")).alias("rank"), "n").where("rank BETWEEN 1 AND n")
+    ranked = binned.join(wanted, ["label_id", "bin"]).withColumn("at", F.row_number().over(
+        Window.partitionBy("label_id", "bin", "quartile").orderBy("area")))
+    quartiles = ranked.where("at = rank").groupBy("label_id").agg(
+        F.max(F.when(F.col("quartile") == 1, F.col("area"))).alias("q25"),
+        F.max(F.when(F.col("quartile") == 3, F.col("area"))).alias("q75"))
+    spread = F.pow(F.col("q75") / F.col("q25"), F.lit(k))
+    limits = quartiles.select("label_id", (F.col("q25") / spread).alias("low"),
+                              (F.col("q75") * spread).alias("high"))
+    reason = (F.when(~F.col("sound"), "degenerate").when(F.col("area") < F.col("low"), "small")
+              .when(F.col("area") > F.col("high"), "large"))
+    return (rows.join(limits, "label_id", "left").withColumn("reason", reason)
+            .where("reason IS NOT NULL").drop("sound"))

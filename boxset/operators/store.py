@@ -90,12 +90,15 @@ def earliest_per_key(rows: DataFrame, key_col) -> DataFrame:
         "store_key", "f.image_id", "f.file_name", "f.received_at")
 
 
-def append_labels(table: DataFrame | None, batch: DataFrame, replace: bool = False) -> DataFrame:
+def append_labels(table: DataFrame | None, batch: DataFrame, replace: bool = False,
+                  images: DataFrame | None = None) -> DataFrame:
     """New label rows with serial ids above every id already stored.
 
     ``batch`` holds image_id, the four corners and label_name. With
     ``replace`` the stored labels of the batch's images are dropped first
-    (and ids continue above the old maximum, so ids are never reused).
+    (and ids continue above the old maximum, so ids are never reused);
+    ``images`` lists the image ids to replace instead, so that images whose
+    boxes are all gone lose their old labels too.
     Returns the next version of the table.
     """
     start = F.lit(0).cast("bigint")
@@ -104,7 +107,8 @@ def append_labels(table: DataFrame | None, batch: DataFrame, replace: bool = Fal
         # a single scalar reaches the driver: the current largest id
         start = F.lit(int(table.agg(F.max("id")).first()[0] or 0)).cast("bigint")
         if replace:
-            base = table.join(batch.select("image_id").distinct(), "image_id", "left_anti")
+            base = table.join((batch if images is None else images).select("image_id").distinct(),
+                              "image_id", "left_anti")
     order = [F.col("image_id"), F.col("label_name"), *[F.col(c) for c in CORNERS]]
     # ids only need to be unique: buckets by a hash of the whole row spread
     # an image with very many labels over all buckets

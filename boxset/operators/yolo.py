@@ -51,9 +51,10 @@ def parse_label_text(files: DataFrame, text_col: str = "value") -> DataFrame:
 
 
 def read_label_files(spark, pattern: str) -> DataFrame:
-    """Read label files (one row per file) with their path."""
-    return (spark.read.text(pattern, wholetext=True)
-            .select("value", F.col("_metadata.file_path").alias("file_path")))
+    """Read label files (one row per file) with their path, as it was written."""
+    # the metadata column holds the path as a URL, in which a plus sign stands for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return (spark.read.text(pattern, wholetext=True).select("value", path.alias("file_path")))
 
 
 def read_dataset_labels(spark, root: str) -> DataFrame:

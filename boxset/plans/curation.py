@@ -491,7 +491,7 @@ def class_cooccurrence(class_sets: DataFrame) -> DataFrame:
     is needed."""
     pairs = F.flatten(F.transform(
         "classes", lambda a, i: F.transform(
-            F.slice("classes", i + 2, 1 << 16), lambda b: F.struct(a.alias("target_a"),
+            F.slice("classes", i + 2, F.size("classes")), lambda b: F.struct(a.alias("target_a"),
                                                                     b.alias("target_b")))))
     return (class_sets.filter(F.col("n_classes") >= 2)
             .select(F.explode(pairs).alias("p")).select("p.*")
@@ -504,3 +504,27 @@ def class_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_cooccurrence(stats.image_class_sets(_targets(spark, tables_dir)))
 
 
+
+
+LABEL_AREA_OUTLIERS_SQL = """
+WITH b AS (SELECT DISTINCT image_id, label_id, x_min, x_max, y_min, y_max FROM box_annotations),
+a AS (SELECT *, (x_max - x_min) * (y_max - y_min) AS area,
+             x_max > x_min AND y_max > y_min AND (x_max - x_min) * (y_max - y_min) > 0
+             AND isfinite((x_max - x_min) * (y_max - y_min)) AS sound FROM b),
+q AS (SELECT label_id, quantile_disc(area, 0.25) AS q25, quantile_disc(area, 0.75) AS q75
+      FROM a WHERE sound GROUP BY label_id),
+r AS (SELECT label_id, q25 / pow(q75 / q25, 3) AS low, q75 * pow(q75 / q25, 3) AS high FROM q)
+SELECT a.image_id, a.label_id, x_min, x_max, y_min, y_max, label_text, area, low, high,
+       CASE WHEN NOT sound THEN 'degenerate' WHEN area < low THEN 'small' ELSE 'large' END AS reason
+FROM a LEFT JOIN r USING (label_id) LEFT JOIN class_names USING (label_id)
+WHERE NOT sound OR area < low OR area > high
+"""
+
+
+def label_area_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review queue of boxes with an unusual area for their class."""
+    names = read_table(spark, tables_dir, "class_names").select("label_id", "label_text")
+    found = stats.area_outliers(read_table(spark, tables_dir, "box_annotations"))
+    return found.join(names, "label_id", "left").select(
+        "image_id", "label_id", "x_min", "x_max", "y_min", "y_max", "label_text", "area", "low", "high",
+        "reason")

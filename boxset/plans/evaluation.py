@@ -146,6 +146,11 @@ def confusion_matrix_job(spark: SparkSession, tables_dir: str, iou_min: float =
     return E.confusion_matrix(dets, truth, runs, iou_min, min_conf)
 
 
+def confusion_matrix_normalized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts with their share of each true class."""
+    return E.normalized_confusion(confusion_matrix_job(spark, tables_dir))
+
+
 def coco_average_precision_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """COCO-style 101-point AP per run and class."""
     dets, truth, runs = _inputs(spark, tables_dir)

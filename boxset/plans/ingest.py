@@ -68,7 +68,8 @@ def image_decode_check_job(spark: SparkSession, tables_dir: str, out_dir: str |
     path = files.write_parquet(checked, f"{out_dir}/checked.parquet")
     done = spark.read.parquet(path)
     files.write_parquet(done.filter(~F.col("ok")).drop("content"), f"{out_dir}/rejects.parquet")
-    pictures = with_pixels(done.filter(F.col("ok")), ["image_id", "file_name", "batch_id"])
+    pictures = with_pixels_any(done.filter(F.col("ok")), ["image_id", "file_name", "batch_id"],
+                               f"{out_dir}/jpeg")
     files.write_parquet(pictures, f"{out_dir}/pictures.parquet", files.PIXEL_ROW_GROUP_BYTES)
     return done.drop("content")
 
@@ -215,7 +216,7 @@ def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
         images = with_pixels(source, keep, width=size[0], height=size[1])
     images = images.withColumn("content_sha256", sha256_hex("image_data"))
     batch = store.stored_label_batch(boxes, classes, winners.select("image_id"))
-    labels = store.append_labels(previous_labels, batch, replace=True)
+    labels = store.append_labels(previous_labels, batch, replace=True, images=winners)
     return images, labels, rejects
 
 

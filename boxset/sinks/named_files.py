@@ -41,6 +41,8 @@ def write_named_files(files: DataFrame, root: str, path_col: str = "path",
         for pdf in batches:
             sizes = []
             for rel, data in zip(pdf[path_col], pdf[data_col]):
+                if str(rel).startswith("/") or ".." in str(rel).split("/"):
+                    raise ValueError(f"file name {rel!r} leads out of the folder")
                 data = bytes(data) if data is not None else b""
                 final = f"{base.rstrip('/')}/{rel}"
                 folder = final.rsplit("/", 1)[0]

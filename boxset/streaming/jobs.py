@@ -72,7 +72,7 @@ def _fetch_success():
 
 
 def stream_fetch_summary(spark: SparkSession, log_path: str, out_dir: str,
-                         lateness: str = "7 days", max_files_per_trigger: int | None = None
+                         lateness: str = "7 days 1 second", max_files_per_trigger: int | None = None
                          ) -> DataFrame:
     """Per query and UTC day: distinct attempts and successes.
 
@@ -131,8 +131,9 @@ def _feedback_batch(out_dir: str):
                                     "y_min", "y_max")]
         ranked = with_global_rank(rows, order, F.substring("image_id", 1, 2), rank_col="_r",
                                   sub_bucket=F.struct("image_id", "label_name", "confidence"))
-        # ids: the micro-batch id in the high bits, the rank within the batch below
-        base = F.lit((batch_id + 1) << 40).cast("bigint")
+        # ids: the micro-batch id in the high bits, the rank within the batch below;
+        # room for two billion rows in each of four billion batches
+        base = F.lit((batch_id + 1) << 31).cast("bigint")
         (ranked.withColumn("id", base + F.col("_r")).select(*A.FEEDBACK_COLUMNS)
          .write.mode("overwrite").parquet(f"{out_dir}/feedback/batch={batch_id}"))
     return apply

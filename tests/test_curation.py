@@ -26,6 +26,7 @@ CASES = [
     (C.dataset_stats_job, C.DATASET_STATS_SQL),
     (C.class_cooccurrence_job, C.CLASS_COOCCURRENCE_SQL),
     (C.quarantine_summary_job, C.QUARANTINE_SUMMARY_SQL),
+    (C.label_area_outliers_job, C.LABEL_AREA_OUTLIERS_SQL),
 ]
 
 

@@ -28,14 +28,21 @@ def png(width, height, rgb=(10, 20, 30)):
 
 
 def test_fetch_records_each_outcome(spark, tmp_path):
-    good = tmp_path / "a.png"
-    good.write_bytes(png(3, 2))
-    rows = [(1, 1, good.as_uri()), (1, 2, (tmp_path / "missing.png").as_uri()), (2, 1, "notaurl")]
+    secret = tmp_path / "a.png"
+    secret.write_bytes(png(3, 2))
+    picture = png(3, 2)
+
+    def fetcher(url, timeout):
+        if url == "https://pictures.example/a.png":
+            return True, 200, "image/png", picture, None
+        return media.url_fetcher(url, timeout)
+
+    rows = [(1, 1, "https://pictures.example/a.png"), (1, 2, secret.as_uri()), (2, 1, "notaurl")]
     urls = spark.createDataFrame(rows, "response_id long, result_rank int, url string")
-    got = {r["url"]: r for r in media.fetch_objects(urls, ["response_id", "result_rank"],
+    got = {r["url"]: r for r in media.fetch_objects(urls, ["response_id", "result_rank"], fetcher,
                                                    threads=2, timeout=2).collect()}
-    assert got[good.as_uri()]["ok"] and bytes(got[good.as_uri()]["content"]) == png(3, 2)
-    assert not got[(tmp_path / "missing.png").as_uri()]["ok"]
+    assert bytes(got["https://pictures.example/a.png"]["content"]) == picture
+    assert not got[secret.as_uri()]["ok"] and got[secret.as_uri()]["content"] is None
     assert got["notaurl"]["error"]
 
 
