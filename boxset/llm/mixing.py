@@ -99,7 +99,9 @@ def fit_rates(members: DataFrame, weights: Mapping[str, float], total: float | N
     ``total`` is the number of tokens wanted; by default as many as the
     documents hold without repeating any domain that has a weight. The
     gradient is scaled by the domains' joint token sums, a small matrix, so a
-    few steps suffice."""
+    few steps suffice. A domain cannot vanish while the others hold traces of
+    it: to drop one, take a single step, which leaves the others near 1; more
+    steps would concentrate the mixture on the few documents without traces."""
     k = len(DOMAINS)
     wanted = np.array([weights.get(x, 0.0) for x in DOMAINS])
     steps: list[tuple[float, ...]] = []
@@ -135,7 +137,7 @@ def copies(rate: Column, key: Column, snap: float = 0.0) -> Column:
 
 def document_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, float],
                    key: str = "doc_id", text: str = "text", total: float | None = None,
-                   snap: float = 0.0) -> DataFrame:
+                   snap: float = 0.0, max_steps: int = 12) -> DataFrame:
     """The rate at which the target mixture uses each document.
 
     Returns ``doc_id``, ``n_tokens``, ``p`` (probabilities in the order of
@@ -152,7 +154,7 @@ def document_rates(docs: DataFrame, labels: DataFrame, weights: Mapping[str, flo
                          F.lit(1).cast("long").alias("copies"))
     members = stage(_membership(df, fit_domains(docs, labels, key, text))
                     .select("doc_id", "n_tokens", "p"), "domain-members")
-    rated = members.withColumn("rate", fit_rates(members, weights, total).of(F.col("p")))
+    rated = members.withColumn("rate", fit_rates(members, weights, total, max_steps).of(F.col("p")))
     return settled(rated.withColumn("copies", copies(F.col("rate"), F.col("doc_id"), snap)))
 
 

@@ -45,7 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep clean text at its full rate and no toxic or junk text."""
-    rates = document_rates(docs, corpus_labels(spark, tables_dir), {"clean": 1.0}, snap=0.5)
+    rates = document_rates(docs, corpus_labels(spark, tables_dir), {"clean": 1.0}, snap=0.5,
+                           max_steps=1)
     return docs.join(rates.where("copies = 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

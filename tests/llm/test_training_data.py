@@ -70,6 +70,9 @@ def test_mixing_matches_targets(spark):
     truth = dict(labels[300:])  # held-out labels
     right = [int(np.argmax(r["p"])) == truth[r["doc_id"]] for r in rated if r["doc_id"] in truth]
     assert sum(right) > 0.95 * len(right)
+    kept = mixing.document_rates(docs, known, {"clean": 1.0}, snap=0.5, max_steps=1).collect()
+    wrong = [r for r in kept if r["doc_id"] in truth and r["copies"] != (truth[r["doc_id"]] == 0)]
+    assert len(wrong) < 0.05 * len(truth)
     alone = mixing.document_rates(docs, known.where("domain = 0"), {"clean": 1.0})
     assert {r["rate"] for r in alone.collect()} == {1.0}
 
