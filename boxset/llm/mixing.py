@@ -63,7 +63,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text")
                         ).join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")
     return LogisticRegression(featuresCol="_features", labelCol="domain", family="multinomial",
-                              maxIter=25, regParam=2e-3).fit(
+                              maxIter=25, regParam=5e-3, elasticNetParam=1.0).fit(
         _features(train).select("_features", F.col("domain").cast("double")))
 
 
