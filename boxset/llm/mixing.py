@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOMAINS = ("clean", "toxic", "junk")
 #: Signs whose share of the text tells menus, shouting and symbol noise from prose.
 SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"[A-Z]")
+STEM_LETTERS = 5
 MAX_LABELLED = 20_000
 _HASHED = 1 << 15
 
@@ -38,14 +39,19 @@ def label_domain(quality: Column, toxic: Column) -> Column:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    """Add the features of ``_text``: which words occur, and shares of signs."""
+    """Add the features of ``_text``: shares of word stems and of signs, and variety.
+
+    Stems are the first letters of words, so that inflected forms count as one."""
     chars = F.length("_text") + 1
     df = df.withColumns({
-        "_words": F.regexp_extract_all(F.lower("_text"), F.lit(WORD), F.lit(0)),
+        "_words": F.filter(F.split(F.lower("_text"), r"[^\p{L}]+"), lambda w: w != ""),
         **{f"_sign{i}": F.least(F.lit(1.0), 10 * F.regexp_count("_text", F.lit(x)) / chars)
            for i, x in enumerate(SIGNS)}})
-    df = df.withColumn("_variety", F.size(F.array_distinct("_words")) / (F.size("_words") + 1))
-    df = HashingTF(numFeatures=_HASHED, binary=True, inputCol="_words", outputCol="_tf").transform(df)
+    df = df.withColumns({
+        "_variety": F.size(F.array_distinct("_words")) / (F.size("_words") + 1),
+        "_stems": F.transform("_words", lambda w: F.left(w, F.lit(STEM_LETTERS)))})
+    df = HashingTF(numFeatures=_HASHED, inputCol="_stems", outputCol="_counts").transform(df)
+    df = Normalizer(inputCol="_counts", outputCol="_tf").transform(df)
     return VectorAssembler(inputCols=["_tf", *[f"_sign{i}" for i in range(len(SIGNS))], "_variety"],
                            outputCol="_features").transform(df)
 
@@ -63,7 +69,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text")
                         ).join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")
     return LogisticRegression(featuresCol="_features", labelCol="domain", family="multinomial",
-                              maxIter=25, regParam=5e-3, elasticNetParam=1.0).fit(
+                              maxIter=25, regParam=2e-3, elasticNetParam=1.0).fit(
         _features(train).select("_features", F.col("domain").cast("double")))
 
 
@@ -74,7 +80,7 @@ def _membership(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     # the model knows only domains up to the last one it saw
     missing = F.array_repeat(F.lit(0.0), len(DOMAINS))
     return scored.withColumns({"p": F.slice(F.concat(vector_to_array("_p"), missing), 1, len(DOMAINS)),
-                               "n_tokens": F.size("_words").cast("long")})
+                               "n_tokens": F.regexp_count("_text", F.lit(WORD)).cast("long")})
 
 
 @dataclass(frozen=True)
