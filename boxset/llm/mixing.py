@@ -30,6 +30,7 @@ DOMAINS = ("clean", "toxic", "junk")
 SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"[A-Z]")
 STEM_LETTERS = 5
 MAX_LABELLED = 20_000
+FIT_PARTITIONS = 8
 _HASHED = 1 << 15
 
 
@@ -68,9 +69,10 @@ def fit_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     train = docs.select(F.col(f"`{key}`").alias("doc_id"),
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text")
                         ).join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")
+    # every iteration sends the whole gradient from each partition, and the sample is bounded
+    rows = _features(train).select("_features", F.col("domain").cast("double")).repartition(FIT_PARTITIONS)
     return LogisticRegression(featuresCol="_features", labelCol="domain", family="multinomial",
-                              maxIter=25, regParam=2e-3, elasticNetParam=1.0).fit(
-        _features(train).select("_features", F.col("domain").cast("double")))
+                              maxIter=25, regParam=2e-3, elasticNetParam=1.0).fit(rows)
 
 
 def _membership(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
