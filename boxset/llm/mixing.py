@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ WORD = r"[^\x20\x09-\x0D]+"
 DOMAINS = ("clean", "toxic", "junk")
 #: Signs whose share of the text tells menus, shouting and symbol noise from prose.
 SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"[A-Z]")
-STEM_LETTERS = 5
-MAX_LABELLED = 20_000
-_HASHED = 1 << 15
+#: The first five letters of a word.
+STEM = r"(\p{L}{1,5}+)\p{L}*+"
+#: The classifier knows this many of the most frequent stems.
+VOCABULARY = 8192
+MAX_LABELLED = 10_000
+_FIT_TASKS = 8
 
 
 def label_domain(quality: Column, toxic: Column) -> Column:
@@ -39,48 +43,52 @@ def label_domain(quality: Column, toxic: Column) -> Column:
 
 
 def _features(df: DataFrame) -> DataFrame:
-    """Add the features of ``_text``: shares of word stems and of signs, and variety.
+    """Add what the classifier sees of ``_text``: word stems, shares of signs, and variety.
 
     Stems are the first letters of words, so that inflected forms count as one."""
     chars = F.length("_text") + 1
     df = df.withColumns({
-        "_words": F.filter(F.split(F.lower("_text"), r"[^\p{L}]+"), lambda w: w != ""),
+        "_stems": F.regexp_extract_all(F.lower("_text"), F.lit(STEM), F.lit(1)),
         **{f"_sign{i}": F.least(F.lit(1.0), 10 * F.regexp_count("_text", F.lit(x)) / chars)
            for i, x in enumerate(SIGNS)}})
-    df = df.withColumns({
-        "_variety": F.size(F.array_distinct("_words")) / (F.size("_words") + 1),
-        "_stems": F.transform("_words", lambda w: F.left(w, F.lit(STEM_LETTERS)))})
-    df = HashingTF(numFeatures=_HASHED, inputCol="_stems", outputCol="_counts").transform(df)
-    df = Normalizer(inputCol="_counts", outputCol="_tf").transform(df)
-    return VectorAssembler(inputCols=["_tf", *[f"_sign{i}" for i in range(len(SIGNS))], "_variety"],
-                           outputCol="_features").transform(df)
+    return df.withColumn("_variety", F.size(F.array_distinct("_stems")) / (F.size("_stems") + 1))
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                max_labelled: int = MAX_LABELLED) -> LogisticRegressionModel:
+                max_labelled: int = MAX_LABELLED) -> PipelineModel:
     """Fit the domain classifier on about ``max_labelled`` labelled documents at most.
 
     ``labels`` has ``doc_id`` and ``domain``, a position in ``DOMAINS``; rows
-    without a domain are left out. The sample is chosen by a hash of the id."""
+    without a domain are left out. The sample is chosen by a hash of the id.
+    Its features are written once, since fitting passes over them many times."""
     labels = labels.where("domain IS NOT NULL AND doc_id IS NOT NULL")
     share = min(1.0, max_labelled / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     train = docs.select(F.col(f"`{key}`").alias("doc_id"),
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("_text")
                         ).join(F.broadcast(chosen.select("doc_id", "domain")), "doc_id")
-    return LogisticRegression(featuresCol="_features", labelCol="domain", family="multinomial",
-                              maxIter=25, regParam=2e-3, elasticNetParam=1.0).fit(
-        _features(train).select("_features", F.col("domain").cast("double")))
-
-
-def _membership(df: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    train = stage(_features(train).drop("doc_id", "_text"), "domain-features").coalesce(_FIT_TASKS)
+    # the empty stem, which no text holds, keeps the vocabulary of wordless texts from being empty
+    vocabulary = CountVectorizer(inputCol="_stems", outputCol="_counts", vocabSize=VOCABULARY).fit(
+        train.select(F.array_append("_stems", "").alias("_stems")))
+    return Pipeline(stages=[
+        vocabulary,
+        Normalizer(inputCol="_counts", outputCol="_tf"),
+        VectorAssembler(inputCols=["_tf", *[f"_sign{i}" for i in range(len(SIGNS))], "_variety"],
+                        outputCol="_features"),
+        LogisticRegression(featuresCol="_features", labelCol="domain", probabilityCol="_p",
+                           family="multinomial", maxIter=25, regParam=1e-3, elasticNetParam=1.0),
+    ]).fit(train.withColumn("domain", F.col("domain").cast("double")))
+
+
+def _membership(df: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``n_tokens`` and ``p``, the probabilities of the domains, for ``_text``."""
-    scored = model.setProbabilityCol("_p").setPredictionCol("").setRawPredictionCol("").transform(
-        _features(df))
+    model.stages[-1].setPredictionCol("").setRawPredictionCol("")
     # the model knows only domains up to the last one it saw
     missing = F.array_repeat(F.lit(0.0), len(DOMAINS))
-    return scored.withColumns({"p": F.slice(F.concat(vector_to_array("_p"), missing), 1, len(DOMAINS)),
-                               "n_tokens": F.regexp_count("_text", F.lit(WORD)).cast("long")})
+    return model.transform(_features(df)).withColumns({
+        "p": F.slice(F.concat(vector_to_array("_p"), missing), 1, len(DOMAINS)),
+        "n_tokens": F.regexp_count("_text", F.lit(WORD)).cast("long")})
 
 
 @dataclass(frozen=True)
