@@ -13,6 +13,7 @@ uses: grey (with or without alpha) is 1, colour is 3, colour with alpha 4.
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
 
 import numpy as np
@@ -130,13 +131,6 @@ def decode_png(data: bytes, want_pixels: bool = True):
             ended = True
     if not ended or not idat or (colour == 3 and palette is None):
         raise Corrupt("missing chunk")
-    inflater = zlib.decompressobj()
-    try:
-        raw = inflater.decompress(b"".join(idat))
-    except zlib.error as exc:
-        raise Corrupt("image data") from exc
-    if not inflater.eof:
-        raise Corrupt("image data")
     nsamp = _SAMPLES[colour]
     bpp = max(1, nsamp * depth // 8)
     passes = [(0, 0, 1, 1)] if interlace == 0 else list(_ADAM7)
@@ -147,12 +141,21 @@ def decode_png(data: bytes, want_pixels: bool = True):
             stride = (pw * nsamp * depth + 7) // 8
             dims.append((x0, y0, dx, dy, pw, ph, stride, expected))
             expected += ph * (stride + 1)
-    if len(raw) != expected:
-        raise Corrupt("image data size")
+    inflater = zlib.decompressobj()
+    try:
+        # one byte more than expected is enough to tell that there is too much
+        raw = inflater.decompress(b"".join(idat), min(expected + 1, sys.maxsize))
+    except zlib.error as exc:
+        raise Corrupt("image data") from exc
+    if not inflater.eof or len(raw) != expected:
+        raise Corrupt("image data")
+    buf = np.frombuffer(raw, dtype=np.uint8)
+    for *_, ph, stride, offset in dims:
+        if buf[offset:offset + ph * (stride + 1):stride + 1].max() > 4:
+            raise Corrupt("filter type")
     channels = 1 if colour in (0, 4) else (4 if colour == 6 or (colour == 3 and has_trns) else 3)
     if not want_pixels:
         return width, height, channels, None
-    buf = np.frombuffer(raw, dtype=np.uint8)
     samples = np.zeros((height, width, nsamp), dtype=np.uint8)
     for x0, y0, dx, dy, pw, ph, stride, offset in dims:
         rows = _unfilter(buf[offset:offset + ph * (stride + 1)], ph, stride, bpp)
