@@ -73,18 +73,15 @@ def annotate_uploads_job(spark: SparkSession, tables_dir: str, run_id: str = SER
                          min_conf: float = 0.5, labels: Sequence[str] = (),
                          out_dir: str | None = None) -> DataFrame:
     """Stored or detected boxes of every upload in pixel corners. Detected
-    boxes are also appended to a feedback table and every upload is drawn
-    with its boxes."""
+    boxes are also appended to a copy of the feedback log, with continuing
+    ids, and every upload is drawn with its boxes."""
     out_dir = out_dir or new_output_dir(spark, "annotate_uploads")
     ups, shown = _annotated(spark, tables_dir, run_id, min_conf, labels)
     shown = spark.read.parquet(files.write_parquet(shown, f"{out_dir}/shown.parquet"))
     detected = shown.filter(F.col("origin") == "detected")
-    feedback = A.feedback_rows(detected)
-    feedback = with_global_rank(feedback, [F.col(c) for c in A.FEEDBACK_COLUMNS[1:9]],
-                                F.substring("image_id", 1, 2), rank_col="_k",
-                                sub_bucket=F.struct("image_id", "source", "label_name"))
-    files.write_parquet(feedback.withColumn("id", F.col("_k")).drop("_k")
-                        .select(*A.FEEDBACK_COLUMNS), f"{out_dir}/feedback.parquet")
+    log = _t(spark, tables_dir, "feedback_log").select(*A.FEEDBACK_COLUMNS)
+    files.write_parquet(log.unionByName(append_feedback(log, A.feedback_rows(detected))),
+                        f"{out_dir}/feedback_log.parquet")
     drawn = A.draw_boxes(ups.select("image_id", "received_at", "content"),
                          A.with_overlay(shown), keys=("image_id", "received_at"))
     files.write_parquet(drawn, f"{out_dir}/drawn.parquet", files.PIXEL_ROW_GROUP_BYTES)

@@ -4,6 +4,7 @@ drawing and batch detection."""
 from __future__ import annotations
 
 import datetime
+import os
 
 import numpy as np
 import pytest
@@ -106,3 +107,13 @@ def test_detect_images(spark, sf_dir):
     rows = S.detect_images_job(spark, sf_dir).collect()
     assert rows
     assert all(0 <= r["x_min"] <= r["x_max"] <= 1 and 0 <= r["y_min"] <= r["y_max"] <= 1 for r in rows)
+
+
+def test_annotate_uploads_extends_the_feedback_log(spark, tmp_path):
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    shown = S.annotate_uploads_job(spark, tables, out_dir=str(tmp_path))
+    detected = shown.where("origin = 'detected'").count()
+    old = {r["id"] for r in spark.read.parquet(f"{tables}/feedback_log.parquet").select("id").collect()}
+    ids = [r["id"] for r in spark.read.parquet(f"{tmp_path}/feedback_log.parquet").select("id").collect()]
+    assert len(ids) == len(set(ids)) == len(old) + detected
+    assert detected > 0 and set(ids) - old == set(range(max(old) + 1, max(old) + 1 + detected))
