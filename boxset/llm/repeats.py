@@ -49,7 +49,7 @@ def anchor_stretches(data: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.
     anchor, count = anchor[new], np.diff(np.r_[new, len(row)])
     at, met = rows[row[new]] + start[new], np.zeros(len(new), np.int64)
     hashes = np.r_[hashes, np.zeros(2 * width, np.uint64)]
-    for i in range(2 * width - 1):
+    for i in range(2 * width):  # the first one comes within a width, the second a width later at most
         met += (hashes[at + i] == anchor) & (i < count + width - 1)
     return anchor, row[new], start[new], count, met > 1
 

@@ -105,6 +105,17 @@ def test_repeated_strings(spark, size, block, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == removed_bytes(texts, size)
 
 
+@pytest.mark.parametrize("period", [60, 68, 69, 70, 137])
+def test_line_repeated_in_one_text(spark, period):
+    """Lines of any length that repeat themselves behind other text."""
+    rng = random.Random(period)
+    letters = lambda n: "".join(rng.choices("abcdefghij klmnop", k=n))
+    texts = [letters(rng.randint(150, 400)) + (letters(period - 1) + "\n") * rng.randint(3, 6) + letters(200)
+             for _ in range(20)]
+    rows = {r["doc_id"]: tuple(r)[1:5] for r in repeats.remove_repeats(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == removed_bytes(texts, 100)
+
+
 def test_suffix_array_and_repeats():
     import numpy as np
 
