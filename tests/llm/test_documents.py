@@ -175,18 +175,36 @@ def test_line_windows(spark):
     texts = sample_texts()
     seen, expected = set(), []
     for text in texts:
-        lines = (text or "").split("\n")
-        at = [i for i, x in enumerate(lines) if WORD.search(x)]
+        pieces = [(i, x) for i, line in enumerate((text or "").split("\n"))
+                  for x in re.split(r"(?<=[^.]{20}\. )", line)]
+        at = [i for i, (_, x) in enumerate(pieces) if WORD.search(x)]
         gone = set()
         for i in range(len(at) - 2):
-            window = tuple(lines[k].strip(" ") for k in at[i : i + 3])
+            window = tuple(pieces[k][1].strip(" ") for k in at[i : i + 3])
             gone |= set(at[i : i + 3]) if window in seen else set()
             seen.add(window)
-        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+        lines = defaultdict(str)
+        for i, (line, x) in enumerate(pieces):
+            if i not in gone:
+                lines[line] += x
+        expected.append("\n".join(lines.values()))
     rows = {r["doc"]["doc_id"]: r["clean_text"] for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
     assert [rows[i] for i in range(len(texts))] == expected
 
 
+def test_repeated_passage_inside_long_lines(spark):
+    passage = ("The old mill stood by the river for years. Nobody in the village knew who owned it! "
+               "Then a letter came from far away. ")
+    names = "It was signed by J. R. R. Smith of the northern county office."
+    texts = [f"This is how the first story begins. {passage}It ends here.",
+             f"Another story has its own first words. {passage}{names}\nIts last line.",
+             f"{passage}", f"A third text is about another matter entirely. {names}"]
+    rows = {r["doc"]["doc_id"]: r for r in line_dedup.drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[i]["clean_text"] for i in range(4)] == [
+        texts[0], f"Another story has its own first words. {names}\nIts last line.", "", texts[3]]
+    assert [rows[i]["n_removed"] for i in range(4)] == [0, 1, 1, 0]
+
+
 @pytest.mark.parametrize("operator", [
     quality.clean_lines, line_dedup.drop_repeated_lines, exact_dedup.group_copies,
     ngram_join.join_similar, repeats.remove_repeats])
