@@ -3,14 +3,15 @@
 A page is stripped to lines, one per block element. The text lengths of a
 sliding window of lines rise steeply where the article begins (the surge) and
 fall where it ends (the dive). The stretch between the two is then widened to
-the whole element that holds it, so that short headings and closing lines of
-the article are not lost, and page furniture inside is left out.
+the article that holds it, or else to the element around its long lines and
+the text beside them, so that short headings and closing lines are not lost.
+Page furniture inside is left out.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -31,9 +32,9 @@ HOLDERS = BLOCKS - frozenset("address caption dd dt h1 h2 h3 h4 h5 h6 hr legend
 FURNITURE = frozenset("aside button canvas dialog form head iframe menu nav noscript object option "
                       "script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in an element's class, id or role that mark page furniture.
+#: Words in an element's class, id or role that mark page furniture, unless they say what it has.
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|alert|banner|breadcrumbs?|byline-bar"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:ad|ads|advert|adverts|advertisement|alert|banner|breadcrumbs?|byline-bar"
     r"|comments?|commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr"
     r"|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination"
     r"|popup|promo|promoted|related|replies|respond|search|share|sharing|sidebar|social|sponsor"
@@ -48,6 +49,7 @@ class _Line:
     text: str
     path: tuple[int, ...]
     linked: int
+    marks: frozenset[int]
 
 
 @dataclass
@@ -55,17 +57,22 @@ class _Open:
     tag: str
     number: int
     furniture: bool
-    children: int = field(default=0)
+    marks: frozenset[int]
 
 
 class _Lines(HTMLParser):
-    """Splits a page into lines, each with the elements that hold it."""
+    """Splits a page into lines, each with the elements that hold it.
+
+    An element that looks like furniture may still turn out to hold the
+    article, so its lines are kept with its number among their marks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.stack: list[_Open] = []
         self.count = 0
+        self.articles: set[int] = set()
+        self.wrappers: set[int] = set()
         self.parts: list[str] = []
         self.linked = self.in_link = 0
 
@@ -73,7 +80,8 @@ class _Lines(HTMLParser):
         text = SPACE.sub(" ", "".join(self.parts)).strip(" ")
         if text:
             path = tuple(x.number for x in self.stack if x.tag in HOLDERS)
-            self.lines.append(_Line(text, path, self.linked))
+            marks = self.stack[-1].marks if self.stack else frozenset()
+            self.lines.append(_Line(text, path, self.linked, marks))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -89,18 +97,30 @@ class _Lines(HTMLParser):
             self.in_link += 1
         if tag in BLOCKS or tag in FURNITURE or tag in ("span", "section"):
             self.count += 1
-            self.stack.append(_Open(tag, self.count, self.is_furniture(tag, dict(attrs))))
-
-    def is_furniture(self, tag: str, attrs: dict) -> bool:
-        if self.stack and self.stack[-1].furniture:
-            return True
-        if tag in CONTENT:
-            return False
-        inside = any(x.tag == "article" for x in self.stack)
+            self.open_element(tag, dict(attrs))
+
+    def open_element(self, tag: str, attrs: dict) -> None:
+        above = self.stack[-1] if self.stack else _Open("", 0, False, frozenset())
         names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        return (tag in FURNITURE or tag == "footer" or (tag == "header" and not inside)
-                or "hidden" in attrs or bool(HIDDEN.search(attrs.get("style") or ""))
-                or bool(names.strip() and FURNITURE_NAMES.search(names)))
+        named = bool(names.strip() and FURNITURE_NAMES.search(names))
+        furniture, marks = above.furniture, above.marks
+        if tag in ("article", "main"):
+            self.articles.add(self.count)
+            if tag == "main" or not named:  # a comment can be an article, too
+                self.wrappers |= marks
+        elif tag not in CONTENT:
+            inside = any(x.tag == "article" for x in self.stack)
+            looks = named or tag in ("footer", "form") or (tag == "header" and not inside)
+            furniture |= (tag in FURNITURE - {"form"} or "hidden" in attrs
+                          or bool(HIDDEN.search(attrs.get("style") or ""))
+                          or (looks and tag not in HOLDERS))
+            if looks:
+                marks |= {self.count}
+        self.stack.append(_Open(tag, self.count, furniture, marks))
+
+    def text_lines(self) -> list[_Line]:
+        """All lines outside of furniture."""
+        return [x for x in self.lines if x.marks <= self.wrappers]
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -143,22 +163,38 @@ def main_text(html: str | None, window: int = 3) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.text_lines()
     if not lines:
         return ""
     prose = [len(x.text) if 2 * x.linked < len(x.text) else 0 for x in lines]
     first, last = _main_stretch(prose, window)
-    held = [set(x.path) for x in lines[first : last + 1] if len(x.text) > x.linked] or [set()]
+    inner = _whole_element(lines, prose, first, last, window, parser.articles)
+    inside = [x for x in lines if inner is None or inner in x.path]
+    menus = _menus(inside)
+    return "\n".join(x.text for x in inside if x.path not in menus)
+
+
+def _whole_element(lines: list[_Line], prose: list[int], first: int, last: int, window: int,
+                   articles: set[int]) -> int | None:
+    """The element that holds the whole text of which the stretch is a part."""
     weight: dict[int, int] = {}
     for x, n in zip(lines[first : last + 1], prose[first : last + 1], strict=True):
         for number in x.path:
             weight[number] = weight.get(number, 0) + n
-    # the innermost element with nearly all text of the stretch
     whole = max(1, sum(prose[first : last + 1]))
-    inner = max((k for k, n in weight.items() if 10 * n >= 9 * whole), default=None)
-    inside = [x for x in lines if inner is None or inner in x.path] if held else lines
-    menus = _menus(inside)
-    return "\n".join(x.text for x in inside if x.path not in menus)
+    most = [k for k, n in weight.items() if 10 * n >= 9 * whole]
+    if around := [k for k in most if k in articles]:
+        return max(around)
+    # lines at the edges of the stretch may belong to the page; long ones do not
+    floor = max(sum(prose[i : i + window]) for i in range(first, last + 1)) / 8
+    long = [x.path for x, n in zip(lines[first : last + 1], prose[first : last + 1], strict=True) if n > floor]
+    shared = [k for k in most if all(k in path for path in long)]
+    if not shared:
+        return None
+    # text that stands beside the element, in no element of its own, belongs to it
+    path = next(x.path for x in lines if max(shared) in x.path)
+    beside = {x.path[-1] for x, n in zip(lines, prose, strict=True) if n and x.path}
+    return next((k for k in path if k in beside and k in shared), max(shared))
 
 
 def _menus(lines: list[_Line]) -> set[tuple[int, ...]]:

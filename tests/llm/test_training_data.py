@@ -109,6 +109,9 @@ def test_class_probabilities_sum_to_one():
 ARTICLE = "<h1>Short</h1><p>A long first paragraph, with <b>bold</b> text &amp; more.<br>Next.</p><p>End</p>"
 TEXT = "Short\nA long first paragraph, with bold text & more. Next.\nEnd"
 
+LONG = "This part of the story is much longer than all the others around it. " * 5
+LONG = LONG.strip()
+
 
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""), ("plain words only", "plain words only"),
@@ -118,6 +121,12 @@ TEXT = "Short\nA long first paragraph, with bold text & more. Next.\nEnd"
     (f"<html><body><div class='cookie-notice'>We use them.</div><main>{ARTICLE}<form>Mail<input></form>"
      f"<script>if (a<b) x()</script></main><aside>Ad</aside>", TEXT),
     (f"<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul><div>{ARTICLE}", TEXT),
+    *[(f"<div id='page'><div>Site</div><{holder}><h1>Title</h1><p>Intro.</p><{part}><p>{LONG}</p><p>{LONG}</p></{part}>"
+       f"<p>The end.</p></{holder}><div>2024</div></div>", f"Title\nIntro.\n{LONG}\n{LONG}\nThe end.")
+      for holder in ("article", "main", "div") for part in ("div", "section")],
+    (f"<div class='layout has-sidebar'><div>{ARTICLE}</div><div class='sidebar'>More</div></div>", TEXT),
+    (f"<form id='search'><div class='widget'><article>{ARTICLE}</article></div><div class='menu'>More</div></form>"
+     f"<div class='comments'><article class='comment'><p>{LONG * 3}</p></article></div>", TEXT),
 ])
 def test_page_text(html, text):
     assert page_text.main_text(html) == text
