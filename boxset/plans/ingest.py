@@ -128,7 +128,7 @@ def labels_csv_export_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     labels = (target_boxes(_boxes(spark, tables_dir), _classes(spark, tables_dir))
               .join(ids, "image_id", "left_semi").select("image_id", *CORNERS, "label_text"))
     labels = spark.read.parquet(files.write_parquet(labels, f"{out_dir}/labels.parquet"))
-    files.write_labels_csv(labels, f"{out_dir}/labels_csv")
+    files.write_labels_csv(labels, f"{out_dir}/labels_csv", single_file=False)
     return labels.select(*[F.col(s).alias(d) for s, d in files.LABEL_CSV_COLUMNS])
 
 

@@ -161,3 +161,19 @@ def test_resize_decodes_jpeg_content_through_the_image_source(spark, tmp_path):
         assert (r["width"], r["height"], r["channels"], len(px)) == (16, 12, 3, 16 * 12 * 3)
         assert abs(px[0] - 0x1E) < 12 and abs(px[1] - 0x64) < 12 and abs(px[2] - 0xC8) < 12
     assert os.path.isdir(tables)
+
+
+def test_labels_csv_is_written_in_parts(spark, sf_dir, tmp_path):
+    """Rows that lie in several partitions are written by as many tasks."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = I.labels_csv_export_job(spark, sf_dir, str(tmp_path / "out"))
+        written = spark.read.option("header", True).csv(str(tmp_path / "out" / "labels_csv"))
+        assert written.count() == rows.count()
+        assert len(list((tmp_path / "out" / "labels_csv").glob("part-*.csv"))) > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
