@@ -1,8 +1,8 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own: lines without sentence punctuation, lines
-that look like navigation or shouting, lines drowned in symbols and known
-boilerplate are removed. A document that loses too much of its text this way
+Lines that look like navigation or shouting, lines drowned in symbols, lines
+that say little but known boilerplate and lines without sentence punctuation
+are removed. Punctuation is judged over runs of wrapped lines. A document that loses too much of its text this way
 is rejected as a whole. Everything is a built-in column function, so one scan
 does the work and nothing is shuffled.
 """
@@ -18,10 +18,13 @@ from boxset.session import read_table
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-SENTENCE_END = r"[.!?…。！？]"
+#: Full stops of many scripts; Thai and Lao write none, so their letters count.
+SENTENCE_END = r"[.!?…。！？｡．।॥؟۔։።፧။។៕།᠃\p{IsThai}\p{IsLao}]"
+#: Line breaks that end a run: behind a short line, behind a sentence, or before a blank line.
+RUN_BREAK = r"\n(?:(?<![^\n]{40}\n)|(?<=[.!?…。！？।][\"'”’)\]]?\r?\n)|(?=[\x20\x09\x0B-\x0D]*(?:\n|$)))"
 SEPARATORS = r"[|»›•·]"
 SHOUTS = r"!!"
-#: Phrases of page furniture; a line that holds one says nothing else.
+#: Phrases of page furniture; a line of which one is a quarter says little else.
 BOILERPLATE = (r"(?i)all rights reserved|cookie (policy|settings|consent)|accept (all )?cookies"
                r"|privacy policy|terms of (use|service)|enable javascript|lorem ipsum"
                r"|click here|skip to (main )?content|subscribe to our newsletter")
@@ -31,14 +34,19 @@ def _removed(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, ""))
 
 
+def _has_sentences(run: Column) -> Column:
+    """Blank runs pass: they hold no text that could be lost."""
+    return run.rlike(SENTENCE_END) | ~run.rlike(WORD)
+
+
 def _line_passes(line: Column) -> Column:
-    """Blank lines pass: they hold no text that could be lost."""
+    """Blank lines pass, too."""
     n_words = F.regexp_count(line, F.lit(WORD))
-    prose = (line.rlike(SENTENCE_END)
-             & (F.regexp_count(line, F.lit(SEPARATORS)) * 4 < n_words + 4)
+    prose = ((F.regexp_count(line, F.lit(SEPARATORS)) * 4 < n_words + 4)
              & (F.regexp_count(line, F.lit(SHOUTS)) * 3 < n_words + 3)
              & (F.regexp_count(line, F.lit(SYMBOLS)) * 10 < F.length(line) + 10)
-             & ~line.rlike(BOILERPLATE))
+             & ~(line.rlike(BOILERPLATE)
+                 & (F.length(F.regexp_replace(line, BOILERPLATE, "")) * 4 <= F.length(line) * 3)))
     return prose | (n_words == 0)
 
 
@@ -92,7 +100,8 @@ def clean_lines(docs: DataFrame, text: str = "text", max_lost: float = 0.3,
     df = _repeated_words(df)
     df = df.withColumns({
         "_full_lines": F.filter("_lines", lambda line: line.rlike(WORD)),
-        "_clean": F.array_join(F.filter("_lines", _line_passes), "\n")})
+        "_prose": F.array_join(F.filter(F.split("_text", RUN_BREAK, -1), _has_sentences), "\n")})
+    df = df.withColumn("_clean", F.array_join(F.filter(F.split("_prose", "\n", -1), _line_passes), "\n"))
     n_words = F.size("_words").cast("long")
     failed = (n_words < min_words) | (F.col("_repeat") * F.lit(100) > n_words * 50)
     lost = 1 - _removed(F.col("_clean"), SPACE) / F.greatest(F.col("_chars"), F.lit(1))

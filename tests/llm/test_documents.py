@@ -81,6 +81,20 @@ def test_quality_verdict_removes_lines_first(spark):
     assert not rows[2]["kept"] and rows[2]["lost"] > 0.9
 
 
+def test_quality_keeps_whole_sentences(spark):
+    """Wrapped lines, long lines that mention a page's policies, and other scripts' full stops."""
+    rng = random.Random(6)
+    words = [f"w{rng.randrange(900)}" for _ in range(160)]
+    wrapped = "\n".join(" ".join(words[i : i + 16]) for i in range(0, 160, 16)) + "."
+    policy = " ".join(words[:80]) + ", says the privacy policy, " + " ".join(words[80:]) + "."
+    hindi = "\n".join(" ".join(words[i : i + 9]).replace("w", "क") + "।" for i in range(0, 160, 9))
+    texts = [wrapped, policy, hindi, f"{policy}\nRead our privacy policy.\nHome News Sport\n\nMore News\n{wrapped}"]
+    rows = {r["doc"]["doc_id"]: r["quality"] for r in quality.clean_lines(frame(spark, texts)).collect()}
+    assert [rows[i]["clean_text"] for i in range(3)] == texts[:3]
+    assert all(rows[i]["kept"] for i in range(3))
+    assert rows[3]["clean_text"] == f"{policy}\n\n{wrapped}"
+
+
 def removed_bytes(texts, size):
     seen, out = set(), []
     for text in texts:
