@@ -8,13 +8,16 @@ of parts seen before and runs the tokenizer on new ones only.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from tokenizers import Tokenizer
 
 from boxset.llm.texthash import range_hashes, slices, text_bytes, words
 
@@ -26,7 +29,7 @@ MAX_PARTS = 400_000
 
 
 def load_encoding(folder: str) -> tiktoken.Encoding:
-    """The vocabulary in ``byte_bpe_50k.tiktoken``; special strings count as text."""
+    """The vocabulary in ``byte_bpe_50k.tiktoken``, for texts without added tokens."""
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -51,6 +54,12 @@ class TokenEncoder:
 
     def __init__(self, folder: str) -> None:
         self.encoding = load_encoding(folder)
+        self.path = os.path.join(folder, "byte_bpe_50k.json")
+        with open(self.path, encoding="utf-8") as file:
+            added = [x["content"] for x in json.load(file)["added_tokens"]]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.odd = "|".join([OTHER_SPACE, *(re.sub(r"(\W)", r"\\\1", x) for x in added)])
+        self.tokenizer: Tokenizer | None = None
         self.forget()
 
     def forget(self) -> None:
@@ -58,6 +67,14 @@ class TokenEncoder:
         self.pool = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
+    def _encode_text(self, text: str) -> list[int]:
+        """Ids of one text; the strings of added tokens are single ids."""
+        if not self.added.search(text):
+            return self.encoding.encode_ordinary(text)
+        if self.tokenizer is None:
+            self.tokenizer = Tokenizer.from_file(self.path)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _lookup(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: bytes) -> np.ndarray:
         """Numbers of the parts; new ones are tokenised."""
         if len(self.known) > MAX_PARTS:
@@ -81,9 +98,9 @@ class TokenEncoder:
     def encode(self, texts: pa.Array, last: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids of all rows, tokens per row); each row ends with ``last``."""
         for first, part in slices(texts):
-            odd = pc.fill_null(pc.match_substring_regex(part, OTHER_SPACE), False)
+            odd = pc.fill_null(pc.match_substring_regex(part, self.odd), False)
             if pc.any(odd).as_py():
-                rows = [np.array([*self.encoding.encode_ordinary(x or ""), last], np.uint32)
+                rows = [np.array([*self._encode_text(x or ""), last], np.uint32)
                         for x in part.to_pylist()]
                 yield first, np.concatenate(rows), np.array([len(x) for x in rows], np.int64)
                 continue

@@ -23,7 +23,6 @@ ODD_TEXTS = [None, "", " ", "\n\n a  b\n", "it's  1234 ok\t\tend \n", "x  y \
 
 def test_packing_round_trip(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(3)
     texts = ODD_TEXTS + [" ".join(rng.choices(["the", "cat,", "Übung", "3.14", "\n"], k=rng.randint(1, 3000)))
                          for _ in range(40)]
