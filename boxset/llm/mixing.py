@@ -32,8 +32,8 @@ SIGNS = (r"[#*$%&]", r"[|]", r"!!", r"[A-Z]")
 #: The first five letters of a word.
 STEM = r"(\p{L}{1,5}+)\p{L}*+"
 #: The classifier knows this many of the most frequent stems.
-VOCABULARY = 8192
-MAX_LABELLED = 10_000
+VOCABULARY = 32_768
+MAX_LABELLED = 20_000
 _FIT_TASKS = 8
 
 
