@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 LISTING_SCHEMA = "path string, bytes bigint"
 
 
-def _filesystem(root: str):
+def filesystem_of(root: str):
+    """The storage that a path or web address lies in, and the path within it."""
     from pyarrow import fs
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
@@ -36,7 +37,7 @@ def write_named_files(files: DataFrame, root: str, path_col: str = "path",
     evaluated, so callers persist the listing with a single action."""
 
     def write(batches):
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_of(root)
         made = set()
         for pdf in batches:
             sizes = []
