@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxset.llm.rows import settled
-from boxset.session import read_table
+from boxset.session import read_table, stage
 
 WITH_TEXT = r"[^\x20\x09-\x0D]"
 #: Where sentences end inside a line. A mark that soon follows another one, as in initials, ends none.
@@ -38,12 +38,12 @@ def _windows(docs: DataFrame) -> DataFrame:
     df = docs.where("_id IS NOT NULL").select("_id", F.transform(F.filter(
         _pieces(F.col("_text")), lambda x: x["text"].rlike(WITH_TEXT)),
         lambda x: F.trim(x["text"])).alias("piece"))
-    df = df.withColumn("window", F.when(F.size("piece") >= 3, F.transform(
+    df = df.select("_id", F.when(F.size("piece") >= 3, F.transform(
         F.sequence(F.lit(0), F.size("piece") - 3), lambda i: F.struct(
-            F.xxhash64(*pieces(i)).alias("h1"), F.xxhash64(F.lit(1), *pieces(i)).alias("h2"),
-            i.alias("at")))))
-    # explode() would add a filter that repeats the window expression for every element
-    return df.select("_id", F.explode_outer("window").alias("w")).where("w IS NOT NULL").select("_id", "w.*")
+            F.xxhash64(*pieces(i)).alias("h1"), F.xxhash64(F.lit(1), *pieces(i)).alias("h2")))).alias("window"))
+    # written once, since the first windows and their repeats are both found from it
+    return (stage(df, "line-windows").select("_id", F.posexplode("window").alias("at", "w"))
+            .select("_id", "at", "w.*"))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
