@@ -203,7 +203,7 @@ def convert_arc(spark: SparkSession, path: str, out_dir: str, order: Column | No
             yield _batch([(final, count)], "path string, records long")
 
     # a file is one task's; its rows come in the order of its records
-    rows = decided.repartition("file").sortWithinPartitions("file", "position")
+    rows = decided.repartition(max(1, _files(spark, path).count()), "file").sortWithinPartitions("file", "position")
     return stage(rows.mapInArrow(write, "path string, records long"), "warc-files")
 
 
