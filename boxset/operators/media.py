@@ -50,17 +50,24 @@ def url_fetcher(url: str, timeout: float) -> tuple:
 
 def fetch_objects(urls: DataFrame, keys: Sequence[str], fetcher: Fetcher = url_fetcher,
                   threads: int = 10, timeout: float = 10.0, pause: float = 0.0,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, tasks_per_host: int | None = None) -> DataFrame:
     """Fetch the bytes behind ``url`` for every row, keeping ``keys``.
 
     Rows are spread round-robin over ``partitions`` tasks; each task runs
     ``threads`` requests at a time, optionally pausing ``pause`` seconds
-    between submissions to be polite to one host."""
+    between submissions to be polite to one host. ``tasks_per_host`` deals the
+    addresses of a host to so many tasks at most, which bounds how often all tasks
+    together ask it: tasks_per_host / pause requests a second."""
     keys = [k for k in keys if k != "url"]
     key_fields = [f for f in urls.select(*keys).schema.fields]
     schema = T.StructType(key_fields + list(FETCH_SCHEMA.fields))
     n = partitions or urls.sparkSession.sparkContext.defaultParallelism
-    spread = urls.select(*keys, "url").repartition(n)
+    spread = urls.select(*keys, "url")
+    if tasks_per_host:
+        host = F.lower(F.regexp_extract("url", r"^[A-Za-z]+://(?:[^/@]*@)?([^/:?#]*)", 1))
+        spread = spread.repartition(n, host, F.pmod(F.xxhash64("url"), F.lit(tasks_per_host)))
+    else:
+        spread = spread.repartition(n)
 
     def run(batches):
         with concurrent.futures.ThreadPoolExecutor(max_workers=threads) as pool:

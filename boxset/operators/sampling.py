@@ -9,6 +9,8 @@ and in any row order. Sizes are exact because selection is a rank cut
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,22 @@ def train_val_split(ids: DataFrame, fraction: float = 0.9, seed: int = 42,
                            fraction=fraction)
     return flagged.select(key, F.when(F.col("selected"), F.lit("train"))
                           .otherwise(F.lit("val")).alias("split"))
+
+
+def grow_split(ids: DataFrame, earlier: DataFrame, fraction: float = 0.9, seed: int = 42,
+               key: str = "image_id", bucket_digits: int = 3) -> DataFrame:
+    """Extend an earlier train/val split to more keys without moving any.
+
+    ``earlier`` holds key and split. Of the keys it lacks, chosen by seeded hash, as
+    many become 'train' as bring that side to floor(fraction * n) of all n keys (all
+    or none, if the earlier split lies too far off). Columns: key, earlier_split
+    (null for added keys), split. Without new keys nothing changes."""
+    known = earlier.select(key, F.col("split").alias("earlier_split"))
+    rows = ids.select(key).distinct().join(known, key, "full_outer")
+    n, train = rows.agg(F.count("*"), F.count_if(F.col("earlier_split") == "train")).first()
+    added = rows.where("earlier_split IS NULL").withColumn("_h", seeded_hash(seed, key))
+    flagged = flag_first_k(added, [F.col("_h"), F.col(key)], hash_bucket("_h", bucket_digits),
+                           k=max(0, int(Decimal(str(fraction)) * n) - train))
+    side = F.when(F.col("selected"), F.lit("train")).otherwise(F.lit("val"))
+    return rows.where("earlier_split IS NOT NULL").withColumn("split", F.col("earlier_split")).unionByName(
+        flagged.select(key, "earlier_split", side.alias("split")))

@@ -128,7 +128,7 @@ def labels_csv_export_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     labels = (target_boxes(_boxes(spark, tables_dir), _classes(spark, tables_dir))
               .join(ids, "image_id", "left_semi").select("image_id", *CORNERS, "label_text"))
     labels = spark.read.parquet(files.write_parquet(labels, f"{out_dir}/labels.parquet"))
-    files.write_labels_csv(labels, f"{out_dir}/labels_csv", single_file=False)
+    files.write_labels_csv(labels, f"{out_dir}/labels_csv")
     return labels.select(*[F.col(s).alias(d) for s, d in files.LABEL_CSV_COLUMNS])
 
 
@@ -195,14 +195,15 @@ def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
 
     Images: per image_id the readable bulk row with the latest received_at,
     then larger batch_id, then larger content; a stored row is replaced only
-    by a newer winner. Labels: target boxes of stored images, replacing the
-    image's earlier labels, with new serial ids.
+    by a newer winner. Labels: target boxes of the images of this delivery, replacing
+    their earlier labels, with new serial ids; labels of other images stay.
     """
     checked = store.inspect_blobs(blobs.filter(F.col("source") == "bulk"))
     rejects = checked.filter(~F.col("ok")).select("image_id", "file_name", "batch_id",
                                                   "received_at", "reason")
     parts = int(blobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     winners = store.latest_per_image(checked.filter(F.col("ok")), extra=(), partitions=parts)
+    delivered = winners.select("image_id")
     if previous_images is not None:
         both = previous_images.select("image_id", "received_at", "batch_id",
                                       F.col("image_data").alias("content")).unionByName(
@@ -215,8 +216,8 @@ def ingest_images_labels(blobs: DataFrame, boxes: DataFrame, classes: DataFrame,
     else:
         images = with_pixels(source, keep, width=size[0], height=size[1])
     images = images.withColumn("content_sha256", sha256_hex("image_data"))
-    batch = store.stored_label_batch(boxes, classes, winners.select("image_id"))
-    labels = store.append_labels(previous_labels, batch, replace=True, images=winners)
+    batch = store.stored_label_batch(boxes, classes, delivered)
+    labels = store.append_labels(previous_labels, batch, replace=True, images=delivered)
     return images, labels, rejects
 
 

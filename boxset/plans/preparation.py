@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from boxset.functions.vocab import AUGMENTATION, CLASS_NAMES
 from boxset.operators import store, yolo
 from boxset.operators.labels import dedup_labels, encode_classes, named_boxes, target_boxes
-from boxset.operators.sampling import train_val_split
-from boxset.session import new_output_dir, read_table
+from boxset.operators.sampling import grow_split, train_val_split
+from boxset.session import new_output_dir, read_table, stage
 from boxset.sinks import files
 from boxset.sinks.named_files import write_named_files
+from boxset.sinks.versions import Versions
 
 YOLO_LINES_SQL = """
 SELECT DISTINCT b.image_id, n.label_text, b.x_min, b.x_max, b.y_min, b.y_max
@@ -26,10 +27,11 @@ FROM box_annotations b JOIN class_names n ON b.label_id = n.label_id
 """
 
 def prepare(blobs: DataFrame, boxes: DataFrame, classes: DataFrame, fraction: float = 0.9,
-            seed: int = 42) -> DataFrame:
+            seed: int = 42, checked: DataFrame | None = None) -> DataFrame:
     """One row per stored image with at least one target label: split,
-    box_count, label_file and the stored original bytes (``image_data``)."""
-    winners = store.latest_per_image(store.readable(blobs, "bulk"), extra=())
+    box_count, label_file and the stored original bytes (``image_data``).
+    ``checked`` passes the readable bulk rows of ``blobs`` if they are known already."""
+    winners = store.latest_per_image(store.readable(blobs, "bulk") if checked is None else checked, extra=())
     labels = dedup_labels(target_boxes(boxes, classes).join(
         winners.select("image_id"), "image_id", "left_semi"))
     label_files = yolo.label_files(encode_classes(labels, keep_unmapped=True))
@@ -100,6 +102,39 @@ def prepare_dataset_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return dataset.select("image_id", "split", "box_count", "label_file")
 
 
+def dataset_refresh_job(spark: SparkSession, tables_dir: str, cut: str = "2025-01-01T00:00:00Z",
+                        dataset_dir: str | None = None, fraction: float = 0.9, seed: int = 42) -> DataFrame:
+    """Extend a training dataset by the images received since, none of which moves a known one.
+
+    ``dataset_dir`` keeps the dataset: its split in versions and its files under
+    ``export``. Where it is new, the images received before ``cut`` form the earlier
+    dataset first. The refresh adds the files of the other images and then commits
+    the split, so a run that dies half-way is repeated by the next one. A second
+    refresh of the same images writes and changes nothing."""
+    dataset_dir = dataset_dir or new_output_dir(spark, "dataset_refresh")
+    versions, root = Versions(spark, f"{dataset_dir}/split"), f"{dataset_dir}/export"
+    blobs, boxes, classes = _tables(spark, tables_dir)
+    checked = stage(store.readable(blobs, "bulk"), "readable-images")
+    dataset = stage(prepare(blobs, boxes, classes, fraction, seed, checked).drop("split"), "dataset")
+
+    def add(rows: DataFrame) -> None:
+        listing = export_dataset(spark, dataset.join(rows.select("image_id", "split"), "image_id"), root)
+        stage(listing, "export-listing")
+        versions.commit({"split": rows.select("image_id", "split")})
+
+    if not versions.number:
+        before = checked.where(F.col("received_at") < F.lit(cut).cast("timestamp")).select("image_id")
+        add(stage(train_val_split(dataset.join(before, "image_id", "left_semi"), fraction, seed), "split"))
+    earlier = versions.read("split")
+    if earlier is None:
+        earlier = dataset.select("image_id", F.lit("").alias("split")).limit(0)
+    grown = stage(grow_split(dataset, earlier, fraction, seed), "split")
+    added = grown.where("earlier_split IS NULL")
+    if not added.isEmpty():
+        add(added)
+    return grown.select("image_id", "earlier_split", "split")
+
+
 def dataset_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                        ) -> DataFrame:
     """Export the prepared dataset and list every file written."""

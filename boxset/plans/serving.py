@@ -3,18 +3,19 @@ and batch detection."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.functions.columns import file_stem
 from boxset.functions.vocab import SERVING_RUN
 from boxset.operators import annotate as A
-from boxset.operators import store
+from boxset.operators import detection, store
 from boxset.operators.labels import CORNERS, target_boxes, to_pixels
 from boxset.operators.ranking import with_global_rank
 from boxset.plans.ingest import uploads
-from boxset.session import new_output_dir, read_table
+from boxset.session import new_output_dir, read_table, stage
 from boxset.sinks import files
 
 _COLOURS = """CASE label WHEN 'Car' THEN [0, 128, 255] WHEN 'car' THEN [0, 128, 255]
@@ -59,24 +60,35 @@ def overlay_captions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "image_id", "run_id", "label", "confidence", "red", "green", "blue", "caption")
 
 
-def _annotated(spark, tables_dir, run_id, min_conf, labels):
+def _annotated(spark, tables_dir, run_id, min_conf, labels, load_detector=None):
     blobs = _t(spark, tables_dir, "image_blobs")
     stored = target_boxes(_t(spark, tables_dir, "box_annotations"),
                           _t(spark, tables_dir, "class_names")).select(
         "image_id", F.col("label_text").alias("label"), *CORNERS)
     ups = uploads(blobs)
-    return ups, A.annotate_uploads(ups, stored, _t(spark, tables_dir, "model_detections"),
-                                   run_id, min_conf, labels)
+    logged = _t(spark, tables_dir, "model_detections")
+    if load_detector is None:
+        return ups, A.annotate_uploads(ups, stored, logged, run_id, min_conf, labels)
+    shown = A.annotate_uploads(ups, stored, logged.limit(0), run_id, min_conf, labels)
+    found = detection.detect_boxes(ups.join(stored.select("image_id").distinct(), "image_id", "left_anti"),
+                                   ["image_id", "received_at"], load_detector)
+    found = A.filter_detections(found, min_conf, labels).select(
+        "*", F.lit("detected").alias("origin"), A.caption().alias("caption"),
+        *[(F.col(x) / F.col(size)).alias(c) for x, size, c in (
+            ("x1", "width", "x_min"), ("x2", "width", "x_max"), ("y1", "height", "y_min"), ("y2", "height", "y_max"))])
+    return ups, shown.unionByName(found.select(*shown.columns))
 
 
 def annotate_uploads_job(spark: SparkSession, tables_dir: str, run_id: str = SERVING_RUN,
                          min_conf: float = 0.5, labels: Sequence[str] = (),
-                         out_dir: str | None = None) -> DataFrame:
-    """Stored or detected boxes of every upload in pixel corners. Detected
+                         out_dir: str | None = None, load_detector: Callable | None = None) -> DataFrame:
+    """Stored or detected boxes of every upload in pixel corners. Uploads without
+    stored boxes show the logged detections of the serving run, or those of a
+    detector when one is given (see ``operators.detection``). Detected
     boxes are also appended to a copy of the feedback log, with continuing
     ids, and every upload is drawn with its boxes."""
     out_dir = out_dir or new_output_dir(spark, "annotate_uploads")
-    ups, shown = _annotated(spark, tables_dir, run_id, min_conf, labels)
+    ups, shown = _annotated(spark, tables_dir, run_id, min_conf, labels, load_detector)
     shown = spark.read.parquet(files.write_parquet(shown, f"{out_dir}/shown.parquet"))
     detected = shown.filter(F.col("origin") == "detected")
     log = _t(spark, tables_dir, "feedback_log").select(*A.FEEDBACK_COLUMNS)
@@ -128,6 +140,44 @@ def feedback_append_job(spark: SparkSession, tables_dir: str, run_id: str = SERV
     return new
 
 
+def detect_uploads(uploaded: DataFrame, stored_ids: DataFrame, load_detector: Callable,
+                   min_conf: float = 0.5, input_size: tuple[int, int] = (224, 224)
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Boxes that the detector finds on uploads without stored boxes, and the unreadable uploads.
+
+    ``uploaded`` holds upload_id, image_id and content; uploads whose image_id is
+    in ``stored_ids`` are left out before any picture is looked at. Boxes below
+    ``min_conf`` are dropped. Boxes keep the picture's width and height."""
+    new = uploaded.join(stored_ids.select("image_id").distinct(), "image_id", "left_anti")
+    # looked at once: what follows reads the result
+    checked = stage(store.inspect_blobs(new), "upload-check")
+    pictures = checked.where("ok")
+    boxes = detection.detect_boxes(pictures, ["upload_id", "image_id"], load_detector, input_size)
+    return (boxes.where(A.passes_confidence(min_conf)),
+            checked.where("NOT ok").select("upload_id", "image_id", "reason"))
+
+
+def detect_uploads_job(spark: SparkSession, tables_dir: str,
+                       load_detector: Callable = detection.fixed_boxes, min_conf: float = 0.5,
+                       now=None, out_dir: str | None = None) -> DataFrame:
+    """Run the detector on new uploads that have no stored boxes.
+
+    Every box found is appended to a copy of the feedback log with continuing ids;
+    unreadable uploads are reported in a table of their own."""
+    out_dir = out_dir or new_output_dir(spark, "detect_uploads")
+    uploaded = _t(spark, tables_dir, "upload_files").select(
+        "upload_id", file_stem("file_name").alias("image_id"), "content")
+    stored = target_boxes(_t(spark, tables_dir, "box_annotations"), _t(spark, tables_dir, "class_names"))
+    boxes, unreadable = detect_uploads(uploaded, stored, load_detector, min_conf)
+    boxes = spark.read.parquet(files.write_parquet(boxes, f"{out_dir}/boxes.parquet"))
+    files.write_parquet(unreadable, f"{out_dir}/unreadable.parquet")
+    log = _t(spark, tables_dir, "feedback_log").select(*A.FEEDBACK_COLUMNS)
+    when = F.lit(now).cast("timestamp_ntz") if now is not None else None
+    files.write_parquet(log.unionByName(append_feedback(log, A.feedback_rows(boxes, when))),
+                        f"{out_dir}/feedback_log.parquet")
+    return boxes.select("upload_id", "image_id", "label", "confidence", "x1", "y1", "x2", "y2")
+
+
 def draw_boxes_job(spark: SparkSession, tables_dir: str, run_id: str = SERVING_RUN
                    ) -> DataFrame:
     """Every readable upload drawn with its stored or detected boxes."""
