@@ -97,13 +97,30 @@ def _turns(record: dict, layout: Layout) -> Iterator[tuple[int | None, str | Non
         yield turn.get(layout.order) if layout.order else i, names.get(role, role), turn.get(layout.text)
 
 
+def _plain(value: object) -> str:
+    """A role or text as a string; anything but a single value is an error."""
+    if isinstance(value, (dict, list)):
+        raise TypeError("a turn holds a nested value")
+    return "" if value is None else str(value)
+
+
+def _sound_turns(record: dict, layout: Layout) -> list[tuple[int | None, str, str]] | None:
+    """All turns of a record; None if one of them is no turn."""
+    try:
+        return [(None if turn is None else int(turn), _plain(role), _plain(text))
+                for turn, role, text in _turns(record, layout)]
+    except (AttributeError, KeyError, OverflowError, TypeError, ValueError):
+        return None
+
+
 def canonical_turns(records: DataFrame, key: str, record: str = "record",
                     layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Turns of JSON records of mixed layouts.
 
     Returns ``key``, ``turn`` (its number within the record), ``role``,
-    ``text`` and ``layout``. A null text or role becomes empty. A record that
-    is no JSON object or has an unknown layout gives one row with a null
+    ``text`` and ``layout``. A null text or role becomes empty, a number its digits. A
+    record that is no JSON object, has an unknown layout or holds something that is
+    no turn gives one row with a null
     ``layout`` and the record as its text, so that nothing is lost unseen.
     """
     def convert(batches):
@@ -119,11 +136,11 @@ def canonical_turns(records: DataFrame, key: str, record: str = "record",
                 if mark not in chosen:
                     chosen[mark] = _choose(parsed, layouts) if isinstance(parsed, dict) else None
                 layout = chosen[mark]
-                if layout is None:
+                turns = None if layout is None else _sound_turns(parsed, layout)
+                if turns is None:
                     out.append((k, None, "", raw or "", None))
                 else:
-                    out.extend((k, turn, role or "", text or "", layout.name)
-                               for turn, role, text in _turns(parsed, layout))
+                    out.extend((k, *turn, layout.name) for turn in turns)
             yield pd.DataFrame(out, columns=["key", "turn", "role", "text", "layout"]).astype(
                 {"key": "Int64", "turn": "Int64"})
 

@@ -306,5 +306,5 @@ def scored_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents; a fifth of them, by checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scores = score_documents(read_table(spark, tables_dir, "documents"), held_out)
-    return scores.withColumn("held_out", held_out).select(
+    return scores.withColumn("held_out", F.coalesce(held_out, F.lit(False))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -31,6 +31,7 @@ HOLDERS = BLOCKS - frozenset("address caption dd dt h1 h2 h3 h4 h5 h6 hr legend
 #: Elements that never hold text of the article.
 FURNITURE = frozenset("aside button canvas dialog form head iframe menu nav noscript object option "
                       "script select style svg template textarea title".split())
+SHORT = BLOCKS - HOLDERS
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in an element's class, id or role that mark page furniture, unless they say what it has.
 FURNITURE_NAMES = re.compile(
@@ -39,6 +40,8 @@ FURNITURE_NAMES = re.compile(
     r"|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination"
     r"|popup|promo|promoted|related|replies|respond|search|share|sharing|sidebar|social|sponsor"
     r"|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: The head of an article, not of the page.
+ARTICLE_HEAD = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)[_-]header(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 #: Elements that are the article or surround it, whatever their names say.
 CONTENT = frozenset("html body main article".split())
@@ -47,89 +50,129 @@ CONTENT = frozenset("html body main article".split())
 @dataclass
 class _Line:
     text: str
-    path: tuple[int, ...]
     linked: int
-    marks: frozenset[int]
+    holder: int
+    mark: int
 
 
 @dataclass
 class _Open:
     tag: str
     number: int
-    furniture: bool
-    marks: frozenset[int]
+    furniture: bool = False
+    in_article: bool = False
+    holder: int = 0
+    mark: int = 0
 
 
 class _Lines(HTMLParser):
-    """Splits a page into lines, each with the elements that hold it.
+    """Splits a page into lines, each with the innermost block that holds it.
 
-    An element that looks like furniture may still turn out to hold the
-    article, so its lines are kept with its number among their marks."""
+    Elements are numbered in page order, so those inside an element follow it up
+    to its ``end``. An element that looks like furniture may still turn out to hold
+    the article, so its lines are kept under its number as their mark."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
         self.stack: list[_Open] = []
-        self.count = 0
+        self.page = _Open("", 0)
+        self.end, self.holder_above, self.mark_above = [0], [0], [0]
         self.articles: set[int] = set()
-        self.wrappers: set[int] = set()
+        self.wrappers: set[int] = {0}
         self.parts: list[str] = []
-        self.linked = self.in_link = 0
+        self.linked = 0
+        self.link_depth: int | None = None
+
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # no known kind of section: browsers take it as a comment
+            return self.parse_bogus_comment(i)
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip(" ")
         if text:
-            path = tuple(x.number for x in self.stack if x.tag in HOLDERS)
-            marks = self.stack[-1].marks if self.stack else frozenset()
-            self.lines.append(_Line(text, path, self.linked, marks))
+            top = self.stack[-1] if self.stack else self.page
+            self.lines.append(_Line(text, self.linked, top.holder, top.mark))
         self.parts, self.linked = [], 0
 
+    def close_from(self, depth: int) -> None:
+        """Close all open elements from a depth on, and a link that was opened in them."""
+        for x in self.stack[depth:]:
+            self.end[x.number] = len(self.end) - 1
+        del self.stack[depth:]
+        if self.link_depth is not None and self.link_depth > depth:
+            self.link_depth = None
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCKS:
             self.end_line()
-            while self.stack and self.stack[-1].tag in BLOCKS - HOLDERS:
-                self.stack.pop()  # an open paragraph ends here
+            while self.stack and self.stack[-1].tag in SHORT:
+                self.close_from(len(self.stack) - 1)  # an open paragraph ends here
         if tag in VOID:
             return
         if tag == "a":
-            self.in_link += 1
+            self.link_depth = len(self.stack)
         if tag in BLOCKS or tag in FURNITURE or tag in ("span", "section"):
-            self.count += 1
             self.open_element(tag, dict(attrs))
 
     def open_element(self, tag: str, attrs: dict) -> None:
-        above = self.stack[-1] if self.stack else _Open("", 0, False, frozenset())
+        above, number = self.stack[-1] if self.stack else self.page, len(self.end)
         names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        named = bool(names.strip() and FURNITURE_NAMES.search(names))
-        furniture, marks = above.furniture, above.marks
+        head = bool(ARTICLE_HEAD.search(names))
+        named = bool(names.strip() and not head and FURNITURE_NAMES.search(names))
+        new = _Open(tag, number, above.furniture, above.in_article or tag == "article", above.holder, above.mark)
         if tag in ("article", "main"):
-            self.articles.add(self.count)
-            if tag == "main" or not named:  # a comment can be an article, too
-                self.wrappers |= marks
+            self.articles.add(number)
+            mark = above.mark
+            while mark not in self.wrappers and (tag == "main" or not named):  # a comment can be an article, too
+                self.wrappers.add(mark)
+                mark = self.mark_above[mark]
         elif tag not in CONTENT:
-            inside = any(x.tag == "article" for x in self.stack)
-            looks = named or tag in ("footer", "form") or (tag == "header" and not inside)
-            furniture |= (tag in FURNITURE - {"form"} or "hidden" in attrs
-                          or bool(HIDDEN.search(attrs.get("style") or ""))
-                          or (looks and tag not in HOLDERS))
+            looks = named or tag in ("footer", "form") or (tag == "header" and not above.in_article and not head)
+            new.furniture |= (tag in FURNITURE - {"form"} or "hidden" in attrs
+                              or bool(HIDDEN.search(attrs.get("style") or ""))
+                              or (looks and tag not in HOLDERS))
             if looks:
-                marks |= {self.count}
-        self.stack.append(_Open(tag, self.count, furniture, marks))
+                new.mark = number
+        if tag in HOLDERS:
+            new.holder = number
+        self.end.append(number)
+        self.holder_above.append(above.holder)
+        self.mark_above.append(above.mark)
+        self.stack.append(new)
 
     def text_lines(self) -> list[_Line]:
         """All lines outside of furniture."""
-        return [x for x in self.lines if x.marks <= self.wrappers]
+        if not self.articles:  # a name says little about an element that holds most of the page
+            held = self.summed(((x.mark, len(x.text) - x.linked) for x in self.lines), self.mark_above)
+            self.wrappers |= {k for k, n in enumerate(held) if 4 * n > 3 * held[0]}
+        kept = [True]
+        for number, above in enumerate(self.mark_above[1:], 1):
+            kept.append(kept[above] and (number in self.wrappers))
+        return [x for x in self.lines if kept[x.mark]]
+
+    @staticmethod
+    def summed(amounts, above: list[int]) -> list[int]:
+        """Per element what it and all elements inside hold; the first is the whole page."""
+        total = [0] * len(above)
+        for number, n in amounts:
+            total[number] += n
+        for number in range(len(above) - 1, 0, -1):
+            total[above[number]] += total[number]
+        return total
 
     def handle_endtag(self, tag):
         if tag == "a":
-            self.in_link = max(0, self.in_link - 1)
+            self.link_depth = None
         if tag in BLOCKS:
             self.end_line()
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self.close_from(i)
                 break
             if self.stack[i].tag in HOLDERS and tag not in HOLDERS:
                 break  # a stray end tag closes nothing outside its holder
@@ -137,9 +180,14 @@ class _Lines(HTMLParser):
     def handle_data(self, data):
         if not (self.stack and self.stack[-1].furniture):
             self.parts.append(data)
-            if self.in_link:
+            if self.link_depth is not None:
                 self.linked += len(data)
 
+    def finish(self) -> None:
+        self.close()
+        self.end_line()
+        self.close_from(0)
+
 
 def _main_stretch(lengths: list[int], window: int) -> tuple[int, int]:
     """First and last line between the surge and the dive around the densest window."""
@@ -161,51 +209,46 @@ def main_text(html: str | None, window: int = 3) -> str:
     """The article of one page; empty if it has none."""
     parser = _Lines()
     parser.feed(html or "")
-    parser.close()
-    parser.end_line()
+    parser.finish()
     lines = parser.text_lines()
     if not lines:
         return ""
     prose = [len(x.text) if 2 * x.linked < len(x.text) else 0 for x in lines]
     first, last = _main_stretch(prose, window)
-    inner = _whole_element(lines, prose, first, last, window, parser.articles)
-    inside = [x for x in lines if inner is None or inner in x.path]
-    menus = _menus(inside)
-    return "\n".join(x.text for x in inside if x.path not in menus)
-
-
-def _whole_element(lines: list[_Line], prose: list[int], first: int, last: int, window: int,
-                   articles: set[int]) -> int | None:
-    """The element that holds the whole text of which the stretch is a part."""
-    weight: dict[int, int] = {}
-    for x, n in zip(lines[first : last + 1], prose[first : last + 1], strict=True):
-        for number in x.path:
-            weight[number] = weight.get(number, 0) + n
-    whole = max(1, sum(prose[first : last + 1]))
-    most = [k for k, n in weight.items() if 10 * n >= 9 * whole]
-    if around := [k for k in most if k in articles]:
+    inner = _whole_element(parser, lines, prose, first, last, window)
+    inside = [x for x in lines if inner <= x.holder <= parser.end[inner]] if inner else lines
+    menus = set() if inner in parser.articles else _menus(inside)
+    return "\n".join(x.text for x in inside if x.holder not in menus)
+
+
+def _whole_element(parser: _Lines, lines: list[_Line], prose: list[int], first: int, last: int,
+                   window: int) -> int:
+    """The element that holds the whole text of which the stretch is a part; 0 for the page."""
+    stretch = range(first, last + 1)
+    weight = parser.summed(((lines[i].holder, prose[i]) for i in stretch), parser.holder_above)
+    most = [k for k, n in enumerate(weight) if k and n and 10 * n >= 9 * weight[0]]
+    if around := [k for k in most if k in parser.articles]:
         return max(around)
     # lines at the edges of the stretch may belong to the page; long ones do not
-    floor = max(sum(prose[i : i + window]) for i in range(first, last + 1)) / 8
-    long = [x.path for x, n in zip(lines[first : last + 1], prose[first : last + 1], strict=True) if n > floor]
-    shared = [k for k in most if all(k in path for path in long)]
+    floor = max(sum(prose[i : i + window]) for i in stretch) / 8
+    long = [lines[i].holder for i in stretch if prose[i] > floor] or [0]
+    shared = [k for k in most if k <= min(long) and max(long) <= parser.end[k]]
     if not shared:
-        return None
+        return 0
     # text that stands beside the element, in no element of its own, belongs to it
-    path = next(x.path for x in lines if max(shared) in x.path)
-    beside = {x.path[-1] for x, n in zip(lines, prose, strict=True) if n and x.path}
-    return next((k for k in path if k in beside and k in shared), max(shared))
+    beside = {x.holder for x, n in zip(lines, prose, strict=True) if n}
+    return next((k for k in shared if k in beside), max(shared))
 
 
-def _menus(lines: list[_Line]) -> set[tuple[int, ...]]:
-    """Elements with three or more lines or links that are nearly all link text."""
-    total: dict[tuple, list[int]] = {}
+def _menus(lines: list[_Line]) -> set[int]:
+    """Elements with three or more lines that are nearly all link text."""
+    total: dict[int, list[int]] = {}
     for x in lines:
-        t = total.setdefault(x.path, [0, 0, 0])
+        t = total.setdefault(x.holder, [0, 0, 0])
         t[0] += len(x.text)
         t[1] += x.linked
         t[2] += 1
-    return {path for path, (n, linked, count) in total.items() if count >= 3 and 10 * linked >= 9 * n}
+    return {holder for holder, (n, linked, count) in total.items() if count >= 3 and 10 * linked >= 9 * n}
 
 
 def extract_text(pages: DataFrame, html: str = "html", window: int = 3) -> DataFrame:
