@@ -9,10 +9,10 @@ Scale notes
   top-left corner of its intersection, so it appears once, and only pairs
   with a positive intersection are produced: there is no cross join and no
   all-pairs expansion of an image.
-* Running totals over the whole confidence order of a (run, class) use
-  coarse confidence buckets (``ranking``-style): per-bucket counts form a
-  small table whose running sums give every bucket its offset, so the
-  ordered windows run per bucket, in parallel.
+* Running totals over the whole confidence order of a (run, class) are a
+  prefix scan: rows are sorted over range partitions, every partition is
+  summed up in a few short rows, and their running sums and maxima give each
+  its offsets.
 * Greedy steps that are sequential by definition (COCO matching, the
   class-blind confusion matching, NMS) run in ``applyInPandas`` per image
   group and only see that image's candidate pairs.
@@ -22,9 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from boxset.functions.columns import iou
 from boxset.functions.vocab import CLASS_NAMES
@@ -35,7 +40,8 @@ from boxset.session import stage
 DET_KEY = ("run_id", "image_id", "label", "confidence", *CORNERS)
 TRUTH_BOX = ("t_x_min", "t_x_max", "t_y_min", "t_y_max")
 THRESHOLDS = tuple(k / 100 for k in range(50, 100, 5))
-CONF_BUCKETS = 1000
+#: Rows of a piece of a sorted partition, four bytes each.
+PIECE_ROWS = 1 << 20
 
 
 # --------------------------------------------------------------------------
@@ -143,79 +149,115 @@ def voc_matches(dets: DataFrame, truth: DataFrame, thresholds: Sequence[float] =
     flags = winners.groupBy(*DET_KEY).agg(
         *[F.max(F.col("_i") == i).alias(f"tp_{i}") for i in range(len(thresholds))])
     out = out.join(flags, list(DET_KEY), "left")
-    for i in range(len(thresholds)):
-        out = out.withColumn(f"tp_{i}", F.coalesce(f"tp_{i}", F.lit(False)))
-    return out
+    return out.withColumns({f"tp_{i}": F.coalesce(f"tp_{i}", F.lit(False)) for i in range(len(thresholds))})
 
 
 # --------------------------------------------------------------------------
-# ordered running totals and the precision envelope
-
-def precision_envelope(rows: DataFrame, group_cols: Sequence[str], tp_cols: Sequence[str],
-                       order: Sequence[Column], buckets: int = CONF_BUCKETS) -> DataFrame:
-    """Add, along ``order`` within ``group_cols`` (confidence descending,
-    then image_id, ...): ``seen`` (rank), ``cum_<tp>`` running true
-    positives and ``env_<tp>`` = the highest precision at this rank or any
-    later one.
-
-    Rows fall into buckets that are contiguous in that order: a confidence
-    bin, then within it the exact confidence and a two-character image-id
-    prefix. Counts and maxima per bucket form small tables whose running
-    sums and suffix maxima give every bucket its offsets, so the row-level
-    windows run per bucket; even a confidence value shared by a large part
-    of the detections is split over 256 image-id prefixes."""
-    g = list(group_cols)
-    conf_bin = F.least(F.lit(buckets), F.greatest(F.lit(0), F.floor(F.col("confidence") * buckets)))
-    keyed = rows.select("*", (F.lit(buckets) - conf_bin).cast("int").alias("_b"),
-                        (-F.col("confidence")).alias("_c"), F.substring("image_id", 1, 2).alias("_p"),
-                        *[F.col(t).cast("int").alias(f"_i_{t}") for t in tp_cols])
-    sub = ["_b", "_c", "_p"]
-    # per-bucket counts -> offsets: earlier bins, then earlier buckets in the bin
-    counts = keyed.groupBy(*g, *sub).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(f"_i_{t}").alias(f"_s_{t}") for t in tp_cols])
-    in_bin = Window.partitionBy(*g, "_b").orderBy("_c", "_p").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(
-        "*", F.coalesce(F.sum("_n").over(in_bin), F.lit(0)).alias("_n1"),
-        *[F.coalesce(F.sum(f"_s_{t}").over(in_bin), F.lit(0)).alias(f"_s1_{t}") for t in tp_cols])
-    bins = counts.groupBy(*g, "_b").agg(
-        F.sum("_n").alias("_bn"), *[F.sum(f"_s_{t}").alias(f"_bs_{t}") for t in tp_cols])
-    earlier = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bins = bins.select(
-        *g, "_b", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_n0"),
-        *[F.coalesce(F.sum(f"_bs_{t}").over(earlier), F.lit(0)).alias(f"_s0_{t}") for t in tp_cols])
-    offsets = counts.join(bins, [*g, "_b"]).select(
-        *g, *sub, (F.col("_n0") + F.col("_n1")).alias("_o"),
-        *[(F.col(f"_s0_{t}") + F.col(f"_s1_{t}")).alias(f"_o_{t}") for t in tp_cols])
-    inside = Window.partitionBy(*g, *sub).orderBy(*order)
-    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
-    after = inside.rowsBetween(0, Window.unboundedFollowing)
-    # one select per phase, so that each phase's window functions share one
-    # Window operator
-    out = keyed.join(offsets, [*g, *sub]).select(
-        "*", (F.col("_o") + F.row_number().over(inside)).alias("seen"),
-        *[(F.col(f"_o_{t}") + F.sum(f"_i_{t}").over(upto)).alias(f"cum_{t}") for t in tp_cols])
-    out = out.select("*", *[F.max(F.col(f"cum_{t}") / F.col("seen")).over(after).alias(f"_in_{t}")
-                            for t in tp_cols])
-    # best precision after each bucket: later buckets of its bin, then later bins
-    best = out.groupBy(*g, *sub).agg(*[F.max(f"_in_{t}").alias(f"_m_{t}") for t in tp_cols])
-    later_in_bin = Window.partitionBy(*g, "_b").orderBy("_c", "_p").rowsBetween(
-        1, Window.unboundedFollowing)
-    best_bins = best.groupBy(*g, "_b").agg(*[F.max(f"_m_{t}").alias(f"_bm_{t}") for t in tp_cols])
-    later_bins = Window.partitionBy(*g).orderBy("_b").rowsBetween(1, Window.unboundedFollowing)
-    best_bins = best_bins.select(*g, "_b", *[F.max(f"_bm_{t}").over(later_bins).alias(f"_lb_{t}")
-                                             for t in tp_cols])
-    best = best.select(*g, *sub, *[F.max(f"_m_{t}").over(later_in_bin).alias(f"_lk_{t}")
-                                   for t in tp_cols]).join(best_bins, [*g, "_b"])
-    out = out.join(best, [*g, *sub]).select(
-        "*", *[F.greatest(F.col(f"_in_{t}"), F.coalesce(f"_lk_{t}", F.lit(0.0)),
-                          F.coalesce(f"_lb_{t}", F.lit(0.0))).alias(f"env_{t}") for t in tp_cols])
-    drop = [*sub, "_o"] + [c for t in tp_cols for c in
-                           (f"_i_{t}", f"_o_{t}", f"_in_{t}", f"_lk_{t}", f"_lb_{t}")]
-    return out.drop(*drop)
+# area under the precision envelope
+
+def _cut_pieces(batches, groups: int, levels: int, schema: pa.Schema):
+    """Sorted rows of one partition as pieces: one row per group and stretch of ``PIECE_ROWS``."""
+    number = TaskContext.get().partitionId() << 32
+    key, held = None, []
+
+    def piece():
+        nonlocal number
+        hits = np.concatenate(held)
+        found = [int(n) for n in (hits[:, None] >> np.arange(levels) & 1).sum(axis=0)]
+        number += 1
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, number, len(hits), found, hits.tobytes())))],
+                                          schema)
+
+    for batch in batches:
+        keys = list(zip(*(c.to_pylist() for c in batch.columns[:groups])))
+        hits = batch.column(groups).to_numpy().astype(np.uint32)
+        starts = [i for i, k in enumerate(keys) if i == 0 or k != keys[i - 1]]
+        for start, stop in zip(starts, [*starts[1:], len(keys)]):
+            if held and (keys[start] != key or sum(map(len, held)) >= PIECE_ROWS):
+                yield piece()
+                held = []
+            key = keys[start]
+            held.append(hits[start:stop])
+    if held:
+        yield piece()
+
+
+def _precision(hits: bytes, seen: int, found: Sequence[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per row and level of a piece: whether it hits, the hits so far and the precision so far."""
+    hit = np.frombuffer(hits, np.uint32)[:, None] >> np.arange(len(found), dtype=np.uint32) & 1
+    total = np.asarray(found) + np.cumsum(hit, axis=0, dtype=np.int64)
+    return hit, total, total / (seen + np.arange(1, len(hit) + 1))[:, None]
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _best_precision(hits: pd.Series, seen: pd.Series, found: pd.Series) -> pd.Series:
+    return pd.Series([_precision(*x)[2].max(axis=0) for x in zip(hits, seen, found)])
+
+
+def _envelope_area(steps: int | None):
+    """Sum of the envelope over a piece's hits, or over evenly spaced steps of recall."""
+    def area(hits: pd.Series, seen: pd.Series, found: pd.Series, later: pd.Series, truth: pd.Series) -> pd.Series:
+        out = []
+        for h, n, before, best, n_truth in zip(hits, seen, found, later, truth):
+            hit, total, precision = _precision(h, n, before)
+            envelope = np.maximum(np.maximum.accumulate(precision[::-1])[::-1], np.asarray(best))
+            weight = hit.astype(np.float64)
+            if steps:
+                reached = lambda count: np.minimum(steps, np.floor(count * steps / n_truth))
+                weight *= reached(total) - reached(total - 1)
+                weight[0] += n == 0  # recall 0 is reached by the first row
+            out.append((envelope * weight).sum(axis=0))
+        return pd.Series(out)
+    return F.pandas_udf(area, T.ArrayType(T.DoubleType()))
+
+
+def envelope_areas(rows: DataFrame, group_cols: Sequence[str], tp_cols: Sequence[str],
+                   order: Sequence[Column], truth_counts: DataFrame | None = None,
+                   recall_steps: int | None = None) -> DataFrame:
+    """Per group and true-positive column the sum of the precision envelope along ``order``.
+
+    The envelope at a row is the highest precision there or at any later row. It is
+    summed over the true positives (``a_<tp>``), or with ``recall_steps`` over that
+    many equal steps of recall from 0 on, for which ``truth_counts`` gives ``n_truth``
+    per group. ``n_detections`` counts the rows.
+
+    Rows are sorted once over range partitions, each of which becomes a few pieces of
+    one bit per row and column. What comes before and after a piece is a running sum
+    and a maximum over the short list of pieces, however many rows there are and
+    however many share one confidence."""
+    g, levels = list(group_cols), range(len(tp_cols))
+    spark = rows.sparkSession
+    hits = sum((F.when(F.col(t), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(tp_cols)), F.lit(0))
+    keys = [c.alias(f"_o{i}") for i, c in enumerate(order)]
+    # written first: finding the ranges would otherwise run the matching a second time
+    flat = stage(rows.select(*g, hits.cast("int").alias("hits"), *keys), "ranked-detections")
+    by = [*g, *[f"_o{i}" for i in range(len(keys))]]
+    schema = T.StructType([*[f for f in flat.schema.fields if f.name in g], T.StructField("piece", T.LongType()),
+                           T.StructField("n", T.LongType()), T.StructField("found", T.ArrayType(T.LongType())),
+                           T.StructField("hits", T.BinaryType())])
+    arrow = to_arrow_schema(schema)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (flat.repartitionByRange(parts, *by).sortWithinPartitions(*by).select(*g, "hits")
+              .mapInArrow(lambda b: _cut_pieces(b, len(g), len(levels), arrow), schema))
+    pieces = stage(pieces, "precision-pieces")
+    if truth_counts is None:
+        pieces = pieces.withColumn("n_truth", F.lit(1))
+    else:
+        pieces = pieces.join(truth_counts.where("n_truth > 0"), g)
+    before = Window.partitionBy(*g).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*g).orderBy("piece").rowsBetween(1, Window.unboundedFollowing)
+    pieces = pieces.select("*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("seen"), F.array(*[
+        F.coalesce(F.sum(F.col("found")[i]).over(before), F.lit(0)) for i in levels]).alias("hits_before"))
+    pieces = pieces.withColumn("best", _best_precision("hits", "seen", "hits_before"))
+    pieces = pieces.withColumn("later", F.array(*[
+        F.coalesce(F.max(F.col("best")[i]).over(after), F.lit(0.0)) for i in levels]))
+    area = _envelope_area(recall_steps)("hits", "seen", "hits_before", "later", "n_truth")
+    return pieces.withColumn("area", area).groupBy(*g).agg(
+        F.sum("n").alias("n_detections"), *[F.sum(F.col("area")[i]).alias(f"a_{t}") for i, t in enumerate(tp_cols)])
 
 
 def ap_order() -> list[Column]:
-    return [F.col("confidence").desc(), F.col("image_id"), F.col("x_min"), F.col("y_min"),
+    return [-F.col("confidence"), F.col("image_id"), F.col("x_min"), F.col("y_min"),
             F.col("x_max"), F.col("y_max"), F.col("label")]
 
 
@@ -234,13 +276,10 @@ def average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
                       thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
     """All-point (VOC) AP per run and class at every threshold; ap50 is AP
     at the first threshold and ap50_95 the mean over all of them."""
-    matched = stage(voc_matches(dets, truth, thresholds), "voc_matches")
+    matched = voc_matches(dets, truth, thresholds)
     tps = [f"tp_{i}" for i in range(len(thresholds))]
-    env = precision_envelope(matched.filter(F.col("class").isNotNull()), ["run_id", "class"], tps,
-                             ap_order())
-    sums = env.groupBy("run_id", F.col("class").alias("class_name")).agg(
-        F.count(F.lit(1)).alias("n_detections"),
-        *[F.sum(F.when(F.col(t), F.col(f"env_{t}")).otherwise(0.0)).alias(f"a_{t}") for t in tps])
+    sums = envelope_areas(matched.filter(F.col("class").isNotNull()), ["run_id", "class"], tps,
+                          ap_order()).withColumnRenamed("class", "class_name")
     grid = _run_class_grid(runs, truth)
     out = grid.join(sums, ["run_id", "class_name"], "left")
     aps = [F.when(F.col("n_truth") == 0, F.lit(None).cast("double"))
@@ -354,25 +393,11 @@ def coco_average_precision(dets: DataFrame, truth: DataFrame, runs: DataFrame,
         stage(flags, "coco_flags"), ["run_id", "image_id", "class", "label", "confidence", *CORNERS],
         "left")
     tps = [f"tp_{i}" for i in range(len(thresholds))]
-    for t in tps:
-        rows = rows.withColumn(t, F.coalesce(t, F.lit(False)))
-    env = precision_envelope(rows, ["run_id", "class"], tps, ap_order())
+    rows = rows.withColumns({t: F.coalesce(t, F.lit(False)) for t in tps})
     grid = _run_class_grid(runs, truth)
-    env = env.join(grid.select("run_id", F.col("class_name").alias("class"), "n_truth"),
-                   ["run_id", "class"])
-    steps = points - 1
-
-    def reached(count):
-        return F.least(F.lit(steps), F.floor(count * steps / F.col("n_truth")))
-
-    parts = []
-    for t in tps:
-        gain = reached(F.col(f"cum_{t}")) - reached(F.col(f"cum_{t}") - 1)
-        parts.append(F.sum(F.when(F.col(t), F.col(f"env_{t}") * gain).otherwise(0.0)
-                           + F.when(F.col("seen") == 1, F.col(f"env_{t}")).otherwise(0.0))
-                     .alias(f"a_{t}"))
-    sums = env.filter(F.col("n_truth") > 0).groupBy(
-        "run_id", F.col("class").alias("class_name")).agg(*parts)
+    sums = envelope_areas(rows, ["run_id", "class"], tps, ap_order(),
+                          grid.withColumnRenamed("class_name", "class"), points - 1
+                          ).withColumnRenamed("class", "class_name")
     out = grid.join(sums, ["run_id", "class_name"], "left")
     aps = [F.when(F.col("n_truth") == 0, F.lit(None).cast("double"))
            .otherwise(F.coalesce(F.col(f"a_{t}"), F.lit(0.0)) / points) for t in tps]

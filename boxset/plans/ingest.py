@@ -122,13 +122,15 @@ def stored_pixel_boxes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labels_csv_export_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                           ) -> DataFrame:
     """Target labels of stored images under the external CSV column names,
-    also written as a CSV with a header row."""
+    also written as one CSV with a header row. The rows are written in parallel and
+    their files then joined."""
     out_dir = out_dir or new_output_dir(spark, "labels_csv_export")
     ids = store.stored_image_ids(_blobs(spark, tables_dir))
     labels = (target_boxes(_boxes(spark, tables_dir), _classes(spark, tables_dir))
               .join(ids, "image_id", "left_semi").select("image_id", *CORNERS, "label_text"))
     labels = spark.read.parquet(files.write_parquet(labels, f"{out_dir}/labels.parquet"))
-    files.write_labels_csv(labels, f"{out_dir}/labels_csv")
+    files.write_labels_csv(labels, f"{out_dir}/labels_csv", single_file=False)
+    files.join_csv(spark, f"{out_dir}/labels_csv", f"{out_dir}/labels.csv")
     return labels.select(*[F.col(s).alias(d) for s, d in files.LABEL_CSV_COLUMNS])
 
 

@@ -7,9 +7,16 @@ never leaves a partial file visible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import io
+import shutil
+import uuid
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxset.sinks.named_files import filesystem_of
+
 LABEL_CSV_COLUMNS = (("image_id", "ImageID"), ("x_min", "XMin"), ("x_max", "XMax"),
                      ("y_min", "YMin"), ("y_max", "YMax"), ("label_text", "LabelName_Text"))
 
@@ -46,6 +53,34 @@ def write_labels_csv(labels: DataFrame, path: str, columns=LABEL_CSV_COLUMNS,
     return path
 
 
+def join_csv(spark: SparkSession, folder: str, path: str) -> int:
+    """Join the CSV files that Spark wrote to a folder into one file with one header row.
+
+    One task copies the bytes piece by piece; the file appears when it is whole.
+    Returns its size."""
+    parts = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*.csv").load(folder)
+             .select("path").repartition(1).sortWithinPartitions("path"))
+
+    def copy(batches):
+        storage, target = filesystem_of(path)
+        draft = f"{target}.{uuid.uuid4().hex}.draft"
+        first = True
+        with storage.open_output_stream(draft) as out:
+            for part in (x for batch in batches for x in batch.column(0).to_pylist()):
+                source, name = filesystem_of(part)
+                with io.BufferedReader(source.open_input_stream(name)) as rows:
+                    header = rows.readline()
+                    if first:
+                        out.write(header)
+                    first = False
+                    shutil.copyfileobj(rows, out, 1 << 20)
+            size = out.tell()
+        storage.move(draft, target)
+        yield pa.record_batch({"bytes": [size]})
+
+    return parts.mapInArrow(copy, "bytes long").first()["bytes"]
+
+
 def write_json_array(record: DataFrame, path: str) -> str:
     """Write a small result as one JSON array of objects in a single file."""
     (record.agg(F.to_json(F.collect_list(F.struct(*record.columns))).alias("value"))

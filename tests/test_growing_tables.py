@@ -203,3 +203,10 @@ def test_annotated_uploads_can_use_a_detector(spark, sf_dir, tmp_path):
     stored = lambda df: sorted(map(str, df.where("origin = 'stored'").collect()))
     assert stored(shown) == stored(logged)
     assert {r["caption"] for r in shown.where("origin = 'detected'").collect()} == {"Car 0.90", "Bus 0.50"}
+
+
+def test_labels_are_one_csv(spark, sf_dir, tmp_path):
+    rows = ingest.labels_csv_export_job(spark, sf_dir, f"{tmp_path}/out")
+    lines = (tmp_path / "out" / "labels.csv").read_text().splitlines()
+    assert lines[0] == ",".join(rows.columns) and lines.count(lines[0]) == 1
+    assert len(lines) == rows.count() + 1
