@@ -31,9 +31,13 @@ def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove passages that an earlier document holds; emptied documents go."""
+    """Remove passages that an earlier document holds.
+
+    Documents that lose more than half of their text go: what is left of them are
+    the fragments in which a near copy differs from its original."""
     cleaned = drop_repeated_lines(docs)
-    left = cleaned.where((F.col("n_removed") == 0) | F.col("clean_text").rlike(r"[^\x20\x09-\x0D]"))
+    left = cleaned.where((F.col("n_removed") == 0) | F.col("clean_text").rlike(r"[^\x20\x09-\x0D]")
+                         & (2 * F.length("clean_text") >= F.length("doc.text")))
     return _with_text(left, docs.columns, F.col("clean_text"))
 
 
