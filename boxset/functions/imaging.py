@@ -154,7 +154,7 @@ def decode_png(data: bytes, want_pixels: bool = True):
         if buf[offset:offset + ph * (stride + 1):stride + 1].max() > 4:
             raise Corrupt("filter type")
     channels = 1 if colour in (0, 4) else (4 if colour == 6 or (colour == 3 and has_trns) else 3)
-    if not want_pixels:
+    if not want_pixels and colour != 3:  # palette indexes are only known once decoded
         return width, height, channels, None
     samples = np.zeros((height, width, nsamp), dtype=np.uint8)
     for x0, y0, dx, dy, pw, ph, stride, offset in dims:
@@ -172,7 +172,7 @@ def decode_png(data: bytes, want_pixels: bool = True):
         rgb = np.repeat(grey[..., None], 3, axis=2)
     else:
         rgb = samples[..., :3]
-    return width, height, channels, np.ascontiguousarray(rgb)
+    return width, height, channels, np.ascontiguousarray(rgb) if want_pixels else None
 
 
 _SOF = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}

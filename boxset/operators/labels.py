@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from boxset.functions.columns import literal_map
 from boxset.functions.vocab import CANONICAL, CLASS_IDS, TARGETS
-from boxset.operators.ranking import small_side
 
 CORNERS = ("x_min", "x_max", "y_min", "y_max")
 
@@ -49,13 +48,13 @@ def target_boxes(boxes: DataFrame, classes: DataFrame,
                  targets: Sequence[str] = TARGETS) -> DataFrame:
     """Boxes of the target classes with their label_text and lower-case
     target; boxes of other or unknown classes are dropped, repeats kept."""
-    resolved = small_side(resolve_classes(classes, targets))
+    resolved = resolve_classes(classes, targets)
     return boxes.join(resolved, "label_id")
 
 
 def named_boxes(boxes: DataFrame, classes: DataFrame) -> DataFrame:
     """Boxes whose label id is in the dictionary, with its label_text."""
-    return boxes.join(small_side(classes.select("label_id", "label_text")), "label_id")
+    return boxes.join(classes.select("label_id", "label_text"), "label_id")
 
 
 def class_id_of(label_col, mapping: dict = CLASS_IDS):

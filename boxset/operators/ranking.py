@@ -21,16 +21,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-def small_side(df: DataFrame) -> DataFrame:
-    """Mark a dimension table (class dictionary, id lists) for a join.
-
-    No hint is forced: the planner broadcasts it when its size statistics
-    are under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-    execution re-decides with the measured size after each shuffle, so a
-    dictionary that grows past the limit falls back to a shuffled join
-    instead of overwhelming the executors."""
-    return df
-
 
 def _bucket_offsets(df: DataFrame, group_cols: Sequence[str], bucket: str) -> DataFrame:
     counts = df.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("_bucket_rows"))

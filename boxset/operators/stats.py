@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from boxset.functions.vocab import TARGETS
 from boxset.operators.labels import named_boxes, target_boxes, to_yolo
-from boxset.operators.ranking import small_side
 
 MEASURES = ("x_center", "y_center", "width", "height")
 
@@ -53,7 +52,7 @@ def images_with_min_boxes(boxes: DataFrame, classes: DataFrame, name: str = "car
                           k: int = 2) -> DataFrame:
     """Images holding at least ``k`` boxes of the classes named ``name``
     (ignoring case); repeated rows count each time."""
-    ids = small_side(classes.filter(F.lower("label_text") == name.lower()).select("label_id"))
+    ids = classes.filter(F.lower("label_text") == name.lower()).select("label_id")
     return (boxes.join(ids, "label_id", "left_semi")
             .groupBy("image_id").agg(F.count(F.lit(1)).alias("box_count"))
             .filter(F.col("box_count") >= k))
@@ -62,7 +61,7 @@ def images_with_min_boxes(boxes: DataFrame, classes: DataFrame, name: str = "car
 def class_distribution(boxes: DataFrame, classes: DataFrame, top: int | None = None) -> DataFrame:
     """Boxes per class name, 'Unknown' for ids missing from the dictionary,
     with a 1-based position by count descending, then name."""
-    names = small_side(classes.select("label_id", "label_text"))
+    names = classes.select("label_id", "label_text")
     counts = (boxes.select("label_id").join(names, "label_id", "left")
               .groupBy(F.coalesce("label_text", F.lit("Unknown")).alias("label_text"))
               .agg(F.count(F.lit(1)).alias("box_count")))

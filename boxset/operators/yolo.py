@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxset.functions.columns import EDGE_SPACE, WHITE_SPACE, file_stem
+from boxset.functions.columns import EDGE_SPACE, WHITE_SPACE
 from boxset.functions.vocab import CLASS_NAMES
 from boxset.operators.labels import to_yolo
+from boxset.sources.named_texts import read_named_texts
 
 LINE_FIELDS = ("class_id", "x_center", "y_center", "width", "height")
 
@@ -50,21 +51,11 @@ def parse_label_text(files: DataFrame, text_col: str = "value") -> DataFrame:
     return out.drop("_pos", "_line", "_tok", text_col)
 
 
-def read_label_files(spark, pattern: str) -> DataFrame:
-    """Read label files (one row per file) with their path, as it was written."""
-    # the metadata column holds the path as a URL, in which a plus sign stands for itself
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return (spark.read.text(pattern, wholetext=True).select("value", path.alias("file_path")))
-
-
 def read_dataset_labels(spark, root: str) -> DataFrame:
     """Typed rows of an exported dataset's labels/<split>/<image_id>.txt."""
-    files = read_label_files(spark, f"{root.rstrip('/')}/labels/*/*.txt")
-    parts = F.split("file_path", "/")
-    files = files.select(
-        "value",
-        F.element_at(parts, -2).alias("split"),
-        file_stem(F.element_at(parts, -1)).alias("image_id"))
+    parts = F.split("name", "/")
+    files = read_named_texts(spark, f"{root.rstrip('/')}/labels").where(F.size(parts) == 2).select(
+        "value", F.get(parts, 0).alias("split"), F.regexp_replace(F.get(parts, 1), r"[.]txt$", "").alias("image_id"))
     return parse_label_text(files).select("split", "image_id", "line_no", *LINE_FIELDS)
 
 

@@ -16,7 +16,6 @@ from boxset.functions.columns import WHITE_SPACE
 from boxset.functions.vocab import TARGETS
 from boxset.operators import labels as L
 from boxset.operators import sampling, stats
-from boxset.operators.ranking import small_side
 from boxset.session import new_output_dir, read_table
 from boxset.sinks import files
 from boxset.sources import manifest
@@ -301,7 +300,7 @@ def _gate_reason():
 
 
 def _with_reason(boxes: DataFrame, classes: DataFrame) -> DataFrame:
-    ids = small_side(classes.select("label_id").distinct().withColumn("_known", F.lit(True)))
+    ids = classes.select("label_id").distinct().withColumn("_known", F.lit(True))
     return boxes.join(ids, "label_id", "left").withColumn("reason", _gate_reason())
 
 

@@ -20,6 +20,7 @@ from boxset.session import new_output_dir, read_table, stage
 from boxset.sinks import files
 from boxset.sinks.named_files import write_named_files
 from boxset.sinks.versions import Versions
+from boxset.sources.named_texts import read_named_texts
 
 YOLO_LINES_SQL = """
 SELECT DISTINCT b.image_id, n.label_text, b.x_min, b.x_max, b.y_min, b.y_max
@@ -224,7 +225,7 @@ def invalid_class_lines_job(spark: SparkSession, tables_dir: str, n_classes: int
 
 def audit_label_folder(spark: SparkSession, folder: str, n_classes: int = 4) -> DataFrame:
     """Invalid class-id lines of every *.txt file in a folder."""
-    texts = yolo.read_label_files(spark, f"{folder.rstrip('/')}/*.txt").select(
-        "value", F.element_at(F.split("file_path", "/"), -1).alias("file"))
+    texts = read_named_texts(spark, folder).where(~F.contains("name", F.lit("/"))).select(
+        "value", F.col("name").alias("file"))
     return yolo.invalid_class_lines(yolo.parse_label_text(texts), n_classes).select(
         "file", "line_no", "class_id")

@@ -18,7 +18,7 @@ from boxset.functions.vocab import SERVING_RUN, TARGETS
 from boxset.operators import annotate as A
 from boxset.operators import store
 from boxset.operators.labels import resolve_classes, to_pixels
-from boxset.operators.ranking import small_side, with_global_rank
+from boxset.operators.ranking import with_global_rank
 from boxset.plans.ingest import uploads
 from boxset.session import new_output_dir, read_table, table_path
 from boxset.sinks import files
@@ -49,7 +49,7 @@ def stream_class_counts(spark: SparkSession, boxes_path: str, classes: DataFrame
     Two queries share the source: one counts boxes per target, the other
     drops repeated (target, image) pairs and counts the rest. Both publish
     their updated rows after every micro-batch."""
-    targets = small_side(resolve_classes(classes, TARGETS).select("label_id", "target"))
+    targets = resolve_classes(classes, TARGETS).select("label_id", "target")
     for kind in ("boxes", "images"):
         rows = read_stream(spark, boxes_path, max_files_per_trigger).select(
             "image_id", "label_id").join(targets, "label_id")

@@ -11,9 +11,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boxset.operators import detection
+from boxset.functions import imaging
+from boxset.operators import detection, yolo
 from boxset.operators.sampling import grow_split
 from boxset.plans import crawl, download, ingest, preparation, serving
+from boxset.sinks.named_files import write_named_files
 from boxset.sinks.versions import Versions
 
 from compare import assert_same
@@ -205,6 +207,25 @@ def test_annotated_uploads_can_use_a_detector(spark, sf_dir, tmp_path):
     assert {r["caption"] for r in shown.where("origin = 'detected'").collect()} == {"Car 0.90", "Bus 0.50"}
 
 
+def test_label_files_of_any_name_are_read(spark, tmp_path):
+    names = ["_a", ".b", "c+d %20", "é", "...", "plain"]
+    rows = spark.createDataFrame([(f"labels/train/{n}.txt", bytearray(f"{i} 0.5 0.5 1 1\n".encode()))
+                                  for i, n in enumerate(names)], "path string, data binary")
+    assert write_named_files(rows, str(tmp_path)).count() == len(names)
+    found = yolo.read_dataset_labels(spark, str(tmp_path)).collect()
+    assert {(r["split"], r["image_id"], r["class_id"]) for r in found} == {
+        ("train", n, i) for i, n in enumerate(names)}
+
+
+def test_palette_indexes_are_checked():
+    chunk = lambda kind, body: (struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body)))
+    picture = lambda index: (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", 1, 1, 8, 3, 0, 0, 0))
+                             + chunk(b"PLTE", bytes(6)) + chunk(b"IDAT", zlib.compress(bytes([0, index])))
+                             + chunk(b"IEND", b""))
+    assert imaging.inspect(picture(1))[:3] == (True, 1, 1)
+    assert imaging.inspect(picture(2)) == (False, None, None, None, "corrupt")
+
+
 def test_labels_are_one_csv(spark, sf_dir, tmp_path):
     rows = ingest.labels_csv_export_job(spark, sf_dir, f"{tmp_path}/out")
     lines = (tmp_path / "out" / "labels.csv").read_text().splitlines()
