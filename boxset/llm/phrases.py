@@ -1,12 +1,12 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Counting every phrase of a corpus costs several times its size. Here each
-shard of the documents is mined on its own first: a phrase that is frequent in
-the whole corpus reaches its share of the support in one shard at least, so the
-union of what is frequent in some shard misses none. Only those candidates are
-then counted over all documents. Lengths go up one by one, since a phrase
-cannot be more frequent than the shorter ones inside it; this also keeps the
-candidates few where shards are so many that their share of the support is one.
+The documents are dealt to a fixed number of shards, and each shard is mined on
+its own first: a phrase that is frequent in the whole corpus reaches an equal
+share of the support in one shard at least, so the union of what is frequent in
+some shard misses none. Only those candidates are then counted over all
+documents. A shard grows with the corpus; as many tasks as it needs count its
+phrases in blocks of bounded size. Lengths go up one by one, since a phrase
+cannot be more frequent than the shorter ones inside it.
 """
 
 from __future__ import annotations
@@ -17,13 +17,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxset.llm.texthash import mix, range_hashes, slices, text_bytes, words
 from boxset.session import read_table, stage
 
-SHARD_WORDS = 1 << 22
+#: With the usual support of 100, a phrase must occur four times in some shard.
+SHARDS = 25
+BLOCK_WORDS = 1 << 22
 #: A filter has 16 bits for each of its phrases, up to 32 MB in all. A fuller one only lets more rows pass.
 FILTER_BITS = 1 << 28
 #: Characters that end a piece of text, as line feeds; A to Z in lower case.
@@ -35,7 +38,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 SCORE = "(CAST(1000 * a AS DECIMAL(38, 0)) * total) DIV (CAST(l AS DECIMAL(38, 0)) * r)"
 
 
-class _Shard:
+class _Block:
     """Words of one language in order, with the text they stand in."""
 
     def __init__(self, lang: str) -> None:
@@ -108,31 +111,31 @@ def _send_filter(hashes: DataFrame):
     return spark.sparkContext.broadcast(table)
 
 
-def _by_shard(texts: DataFrame, use: Callable[[_Shard], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to each task's words, in shards of one language and bounded size."""
+def _by_block(texts: DataFrame, use: Callable[[_Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply a function to each task's words, in blocks of one language and bounded size."""
     def run(batches):
-        shards: dict[str, _Shard] = {}
+        blocks: dict[str, _Block] = {}
         for batch in batches:
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
                 of_lang = batch.column(1).filter(pc.equal(langs, lang))
                 for _, part in slices(of_lang):
-                    shard = shards.setdefault(lang, _Shard(lang))
-                    shard.add(part)
-                    if shard.size >= SHARD_WORDS:
-                        shard.close()
-                        yield from use(shards.pop(lang))
-        for shard in shards.values():
-            shard.close()
-            yield from use(shard)
+                    block = blocks.setdefault(lang, _Block(lang))
+                    block.add(part)
+                    if block.size >= BLOCK_WORDS:
+                        block.close()
+                        yield from use(blocks.pop(lang))
+        for block in blocks.values():
+            block.close()
+            yield from use(block)
 
     return texts.mapInArrow(run, schema)
 
 
-def _count(size: int, only) -> Callable[[_Shard], Iterator[pa.RecordBatch]]:
+def _count(size: int, only) -> Callable[[_Block], Iterator[pa.RecordBatch]]:
     """Count the phrases of a size that a filter holds, or all."""
-    def use(shard):
-        hashes, at = shard.phrases(size, None)
+    def use(block):
+        hashes, at = block.phrases(size, None)
         if only is not None:
             some = _Filter(only.value).holds(hashes)
             hashes, at = hashes[some], at[some]
@@ -140,22 +143,31 @@ def _count(size: int, only) -> Callable[[_Shard], Iterator[pa.RecordBatch]]:
         for i in range(0, len(found), 50_000):
             part = slice(i, i + 50_000)
             yield pa.record_batch({
-                "lang": pa.array([shard.lang] * len(found[part]), pa.string()),
-                "phrase": pa.array([shard.text(x, size) for x in at[first[part]].tolist()], pa.string()),
+                "lang": pa.array([block.lang] * len(found[part]), pa.string()),
+                "phrase": pa.array([block.text(x, size) for x in at[first[part]].tolist()], pa.string()),
                 "hash": found[part].view(np.int64), "n": counts[part].astype(np.int64)})
     return use
 
 
-def _mine(size: int, shorter, totals: dict[str, int], min_count: int) -> Callable[[_Shard], Iterator[pa.RecordBatch]]:
-    """Hashes of the phrases that reach this shard's share of the support."""
-    def use(shard):
-        hashes, _ = shard.phrases(size, _Filter(shorter.value))
+def _mine(size: int, shorter) -> Callable[[_Block], Iterator[pa.RecordBatch]]:
+    """Hashes and counts of a block's phrases, for the shard that its task belongs to."""
+    def use(block):
+        shard = TaskContext.get().partitionId() % SHARDS
+        hashes, _ = block.phrases(size, _Filter(shorter.value))
         found, counts = np.unique(hashes, return_counts=True)
-        least = -(-min_count * shard.size // totals[shard.lang])
-        yield pa.record_batch({"hash": found[counts >= least].view(np.int64)})
+        for i in range(0, len(found), 100_000):
+            part = slice(i, i + 100_000)
+            yield pa.record_batch({"shard": np.full(len(found[part]), shard, np.int32),
+                                   "hash": found[part].view(np.int64), "n": counts[part].astype(np.int64)})
     return use
 
 
+def _frequent_in_a_shard(counts: DataFrame, min_count: int) -> DataFrame:
+    """Hashes that reach an equal share of the support in some shard."""
+    return (counts.groupBy("shard", "hash").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= -(-min_count // SHARDS)).select("hash").distinct())
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, text: str = "text",
                      lang: str = "lang") -> tuple[DataFrame, dict[str, int]]:
     """All phrases of up to ``max_words`` words with at least ``min_count`` occurrences in their language.
@@ -168,15 +180,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5,
                         F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     rows = "lang string, phrase string, hash long, n long"
     add_up = lambda df: df.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
-    found = stage(add_up(_by_shard(texts, _count(1, None), rows)), "words")
+    found = stage(add_up(_by_block(texts, _count(1, None), rows)), "words")
     totals = {r["lang"]: r["n"] for r in found.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     levels = [found.where(F.col("n") >= min_count)]
-    texts = texts.coalesce(1 + sum(totals.values()) // SHARD_WORDS)
+    texts = texts.coalesce(1 + sum(totals.values()) // BLOCK_WORDS)
     for size in range(2, max_words + 1):
         shorter = _send_filter(levels[-1].select("hash"))
-        mined = _by_shard(texts, _mine(size, shorter, totals, min_count), "hash long").distinct()
-        candidates = _send_filter(stage(mined, "phrase-candidates"))
-        counted = add_up(_by_shard(texts, _count(size, candidates), rows)).where(F.col("n") >= min_count)
+        mined = _by_block(texts, _mine(size, shorter), "shard int, hash long, n long")
+        candidates = _send_filter(stage(_frequent_in_a_shard(mined, min_count), "phrase-candidates"))
+        counted = add_up(_by_block(texts, _count(size, candidates), rows)).where(F.col("n") >= min_count)
         levels.append(stage(counted, "phrases"))
         shorter.destroy()
         candidates.destroy()

@@ -74,31 +74,13 @@ def test_collocations_equal_plain_counts(spark):
         assert len(got) == len({tuple(r) for r in got})
 
 
-def test_small_shards_lose_no_phrase():
-    """What each of many shards reports covers all phrases that are frequent overall."""
-    import numpy as np
-    import pyarrow as pa
-
-    class Everything:
-        value = np.full(64, 2**64 - 1, np.uint64)
-
-    texts = [t or "" for _, t in sample_rows(300, seed=8)]
-    counts, totals = count_all([("en", t) for t in texts], 2)
-    mined = set()
-    whole = phrases._Shard("en")
-    whole.add(pa.array(texts))
-    whole.close()
-    for at in range(0, len(texts), 20):
-        shard = phrases._Shard("en")
-        shard.add(pa.array(texts[at : at + 20]))
-        shard.close()
-        for batch in phrases._mine(2, Everything, dict(totals), 30)(shard):
-            mined |= set(batch.column(0).to_pylist())
-    hashes, at = whole.phrases(2, None)
-    names = {h: whole.text(i, 2) for h, i in zip(hashes.view(np.int64).tolist(), at.tolist())}
-    frequent = {" ".join(p[1:]) for p, a in counts.items() if len(p) == 3 and a >= 30}
-    assert frequent and frequent <= {names[h] for h in mined}
-    assert len(mined) < len(names)
+def test_shards_lose_no_frequent_phrase(spark):
+    """What is frequent in some shard covers all that is frequent overall, and not everything."""
+    rng = random.Random(2)
+    rows = [(rng.randrange(phrases.SHARDS), h, 1) for h in range(300) for _ in range(h)]
+    found = phrases._frequent_in_a_shard(spark.createDataFrame(rows, "shard int, hash long, n long"), 100)
+    hashes = {r["hash"] for r in found.collect()}
+    assert set(range(100, 300)) <= hashes and len(hashes) < 290
 
 
 def test_counts_beyond_64_bits(spark):
