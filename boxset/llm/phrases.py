@@ -26,7 +26,7 @@ from boxset.session import read_table, stage
 
 #: With the usual support of 100, a phrase must occur four times in some shard.
 SHARDS = 25
-BLOCK_WORDS = 1 << 22
+BLOCK_WORDS = 1 << 20
 #: A filter has 16 bits for each of its phrases, up to 32 MB in all. A fuller one only lets more rows pass.
 FILTER_BITS = 1 << 28
 #: Characters that end a piece of text, as line feeds; A to Z in lower case.
