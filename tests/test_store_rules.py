@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from boxset.functions.image_udfs import jpeg_as_png, with_pixels
 from boxset.operators import annotate, evaluate, store, yolo
 from boxset.sinks.named_files import write_named_files
 from boxset.sources.files import read_pictures
@@ -67,6 +68,27 @@ def test_jpeg_and_png_are_detected_and_drawn_alike(spark, tmp_path):
     assert read_pictures(spark, str(tmp_path)).count() == 2
 
 
+def test_jpegs_of_several_folders_find_back_to_their_rows(spark, tmp_path):
+    jvm = spark.sparkContext._jvm
+    rows = [("png", jpeg_of(spark, tmp_path)["png"]), ("broken", b"\xff\xd8\xff no picture, made up for the test")]
+    for grey in range(0, 250, 50):
+        image = jvm.java.awt.image.BufferedImage(16, 16, 1)
+        pen = image.createGraphics()
+        pen.setColor(jvm.java.awt.Color(grey, grey, grey))
+        pen.fillRect(0, 0, 16, 16)
+        jvm.javax.imageio.ImageIO.write(image, "jpg", jvm.java.io.File(str(tmp_path / "grey.jpg")))
+        rows += [(f"{x}{grey}", (tmp_path / "grey.jpg").read_bytes()) for x in ("a", "b")]
+    images = spark.createDataFrame(rows, "image_id string, content binary")
+    found = jpeg_as_png(images, str(tmp_path / "files"), width=8, height=8, folder_files=2)
+    # pictures grow when they are read, so none may be sent to every executor
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert len(list((tmp_path / "files").glob("[0-9]*"))) > 1
+    pixels = {r["image_id"]: r["pixels"] for r in with_pixels(found, ["image_id"], width=8, height=8).collect()}
+    assert set(pixels) == {x for x, _ in rows} and pixels["broken"] is None
+    for grey in range(0, 250, 50):
+        assert pixels[f"a{grey}"] == pixels[f"b{grey}"] == bytes([grey]) * 192
+
+
 def test_confusion_shares_add_up(spark):
     counts = spark.createDataFrame([("r", "Car", "Car", 3), ("r", "Car", "background", 1), ("r", "Bus", "Bus", 2)],
                                    "run_id string, true_class string, predicted_class string, pairs long")
