@@ -8,8 +8,9 @@ batch per input batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,29 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism) if partitions < parallelism else df
 
 
+def decoded_slices(batches: Iterable[pa.RecordBatch], content: str = "content", width: int | None = None,
+                   height: int | None = None, rows: int = PIXEL_BATCH_ROWS
+                   ) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray | None]]]:
+    """Pieces of the batches with their pictures as height x width x 3 arrays, stretched to
+    width x height when both are given; None where the bytes cannot be decoded here.
+
+    A piece has ``rows`` rows at most and ends sooner once its pictures hold
+    ``PIXEL_BATCH_BYTES``: a task needs the same memory for few and for many pictures."""
+    for batch in batches:
+        first, pictures, held = 0, [], 0
+        for raw in batch.column(content):
+            rgb = imaging.decode_rgb(raw.as_py())
+            if rgb is not None and width and height:
+                rgb = imaging.resize_bilinear(rgb, width, height)
+            pictures.append(rgb)
+            held += 0 if rgb is None else rgb.nbytes
+            if len(pictures) == rows or held >= PIXEL_BATCH_BYTES:
+                yield batch.slice(first, len(pictures)), pictures
+                first, pictures, held = first + len(pictures), [], 0
+        if pictures:
+            yield batch.slice(first, len(pictures)), pictures
+
+
 def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",
                 width: int | None = None, height: int | None = None,
                 pixels: str = "pixels") -> DataFrame:

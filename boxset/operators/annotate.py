@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxset.functions.image_udfs import with_pixels_any
+from boxset.functions.image_udfs import decoded_slices, jpeg_as_png, spread, with_pixels_any
 from boxset.functions.vocab import DEFAULT_COLOUR, OVERLAY_COLOURS
 from boxset.operators.labels import CORNERS, class_id_of, to_pixels
 from boxset.session import new_output_dir
@@ -156,6 +156,10 @@ def _arrays(rows: dict[str, list]) -> list[np.ndarray | None]:
             for w, h, p in zip(rows["width"], rows["height"], rows["pixels"])]
 
 
+#: Pictures that a task draws on before it passes them on.
+DRAWN_ROWS = 16
+
+
 def draw_boxes(images: DataFrame, boxes: DataFrame, keys: Sequence[str] = ("image_id",)
                ) -> DataFrame:
     """Draw each image's boxes onto its decoded pixels.
@@ -176,8 +180,7 @@ def draw_boxes(images: DataFrame, boxes: DataFrame, keys: Sequence[str] = ("imag
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_schema
         schema = to_arrow_schema(out_schema)
-        for batch in batches:
-            d = batch.to_pydict()
+        for d in (b.slice(i, DRAWN_ROWS).to_pydict() for b in batches for i in range(0, b.num_rows, DRAWN_ROWS)):
             cols = {k: d[k] for k in keys}
             ws, hs, ns, px = [], [], [], []
             for rgb, bx in zip(_arrays(d), d["boxes"]):
@@ -231,8 +234,9 @@ class ForegroundDetector:
 
 def detect(images: DataFrame, detector_factory: Callable[[], Detector] = ForegroundDetector,
            batch_size: int = 32) -> DataFrame:
-    """Run a detector over decoded pictures in batches of ``batch_size``;
+    """Run a detector over decoded pictures in batches of ``batch_size`` at most;
     each image gives zero or more (label, confidence, normalised corners).
+    Pictures are decoded where they are looked at, a batch at a time.
 
     The factory runs once per task, so a model is loaded once per worker
     task rather than per row. Undecodable images give no rows."""
@@ -241,20 +245,15 @@ def detect(images: DataFrame, detector_factory: Callable[[], Detector] = Foregro
         from pyspark.sql.pandas.types import to_arrow_schema
         schema = to_arrow_schema(DETECTION_SCHEMA)
         model = detector_factory()
-        for batch in batches:
-            d = batch.to_pydict()
-            ids, pics = [], []
-            for image_id, rgb in zip(d["image_id"], _arrays(d)):
-                if rgb is not None:
-                    ids.append(image_id)
-                    pics.append(rgb)
-            for start in range(0, len(pics), batch_size):
-                found = model(pics[start:start + batch_size])
-                rows = {f.name: [] for f in DETECTION_SCHEMA.fields}
-                for image_id, boxes in zip(ids[start:start + batch_size], found):
-                    for label, conf, x0, x1, y0, y1 in boxes:
-                        for k, v in zip(rows, (image_id, label, conf, x0, x1, y0, y1)):
-                            rows[k].append(v)
-                yield pa.RecordBatch.from_pydict(rows, schema=schema)
-
-    return _decoded(images, ["image_id"]).mapInArrow(run, DETECTION_SCHEMA)
+        for batch, pictures in decoded_slices(batches, rows=batch_size):
+            known = [(i, x) for i, x in zip(batch.column("image_id").to_pylist(), pictures) if x is not None]
+            found = model([x for _, x in known]) if known else []
+            rows = {f.name: [] for f in DETECTION_SCHEMA.fields}
+            for (image_id, _), boxes in zip(known, found):
+                for label, conf, x0, x1, y0, y1 in boxes:
+                    for k, v in zip(rows, (image_id, label, conf, x0, x1, y0, y1)):
+                        rows[k].append(v)
+            yield pa.RecordBatch.from_pydict(rows, schema=schema)
+
+    images = jpeg_as_png(images.select("image_id", "content"), new_output_dir(images.sparkSession, "detect-jpeg"))
+    return spread(images).mapInArrow(run, DETECTION_SCHEMA)

@@ -6,9 +6,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from boxset.functions import imaging
+from boxset.functions.image_udfs import PIXEL_BATCH_BYTES, decoded_slices
 
 
 def png(lines: bytes, width: int = 2, height: int = 2) -> bytes:
@@ -40,3 +42,15 @@ def test_broken_image_data(lines):
     data = png(lines)
     assert imaging.inspect(data) == (False, None, None, None, "corrupt")
     assert imaging.decode_rgb(data) is None
+
+
+def test_large_pictures_are_decoded_a_few_at_a_time():
+    picture = np.zeros((1000, 1000, 3), np.uint8)
+    picture[200:300, 100:400] = 7, 8, 9
+    batch = pa.record_batch({"n": range(7), "content": [imaging.encode_png(picture)] * 6 + [b"none"]})
+    rows = []
+    for piece, pictures in decoded_slices([batch]):
+        assert sum(x.nbytes for x in pictures if x is not None) < PIXEL_BATCH_BYTES + picture.nbytes
+        rows += zip(piece.column("n").to_pylist(), pictures)
+    assert [n for n, _ in rows] == list(range(7)) and rows[6][1] is None
+    assert all(np.array_equal(x, picture) for _, x in rows[:6])
