@@ -96,33 +96,16 @@ def with_pixels(df: DataFrame, keep: Sequence[str], content: str = "content",
     names = [f.name for f in fields]
 
     def convert(batches):
-        for batch in batches:
-            table = batch.to_pydict()
-            n = batch.num_rows
-            for start in range(0, n, PIXEL_BATCH_ROWS):
-                stop = min(n, start + PIXEL_BATCH_ROWS)
-                cols = {k: table[k][start:stop] for k in names}
-                ws, hs, cs, px = [], [], [], []
-                for raw in table[content][start:stop]:
-                    rgb = imaging.decode_rgb(raw)
-                    if rgb is None:
-                        ws.append(None), hs.append(None), cs.append(None), px.append(None)
-                        continue
-                    if width and height:
-                        rgb = imaging.resize_bilinear(rgb, width, height)
-                    ws.append(int(rgb.shape[1])), hs.append(int(rgb.shape[0]))
-                    cs.append(3), px.append(rgb.tobytes())
-                cols.update({"width": ws, "height": hs, "channels": cs, pixels: px})
-                yield pa.RecordBatch.from_pydict(cols, schema=_arrow_schema(out_schema))
+        for rows, pictures in decoded_slices(batches, content, width, height):
+            sizes = [(None, None, None) if x is None else (x.shape[1], x.shape[0], 3) for x in pictures]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(n) for n in names), *(pa.array(x, pa.int32()) for x in zip(*sizes)),
+                 pa.array([None if x is None else x.tobytes() for x in pictures], pa.binary())],
+                names=out_schema.names)
 
     return spread(df.select(*names, content)).mapInArrow(convert, out_schema)
 
 
-def _arrow_schema(schema: T.StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return to_arrow_schema(schema)
-
-
 JPEG_START = bytearray(b"\xff\xd8\xff")
 #: JPEG files that one folder holds and one read lists.
 FOLDER_FILES = 10_000
